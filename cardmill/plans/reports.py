@@ -63,10 +63,6 @@ def night_spend_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.night_spend_by_shop(read_receipt_tables(spark, tables_dir), (NIGHT_START, NIGHT_END))
 
 
-def receipt_dropouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.receipt_dropouts(read_receipt_tables(spark, tables_dir))
-
-
 def fanout_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.fanout_receipts(read_receipt_tables(spark, tables_dir))
 
@@ -89,10 +85,6 @@ def cheque_totals_delta(spark: SparkSession, tables_dir: str, as_of: datetime =
     return ch.cheque_totals_delta(read_cheque_tables(spark, tables_dir), read_shops_table(spark, tables_dir), as_of)
 
 
-def cheque_dropouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.cheque_dropouts(read_cheque_tables(spark, tables_dir))
-
-
 def barcode_percent_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.barcode_percent_conflicts(read_table(spark, tables_dir, "cards"))
 

@@ -76,13 +76,15 @@ class CommitLog:
         """(key, path) of every commit, oldest first."""
         if not path_exists(self.spark, self.log_path):
             return []
-        rows = (self.spark.read.schema(COMMITS).parquet(self.log_path)
+        rows = (self.spark.read.schema(COMMITS).parquet(f"{self.log_path}/*")
                 .orderBy("committed_at", "key").collect())
         return [(r["key"], r["path"]) for r in rows]
 
     def commit(self, key: str, path: str) -> None:
+        """Record a commit in a folder of its own, so concurrent writers never share one."""
         row = [(key, path, datetime.now())]
-        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("append").parquet(self.log_path)
+        record = f"{self.log_path}/{datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("errorifexists").parquet(record)
 
     def new_path(self, key: str) -> str:
         return f"{self.root}/data/{_slug(key)}-{uuid.uuid4().hex[:12]}"
