@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.operators.receipts import RECEIPT_KEY, RECEIPT_ROWS_SQL, receipt_rows
-from cardmill.schemas import LEDGER_AMOUNT
+from cardmill.schemas import BALANCE, LEDGER_AMOUNT
 from cardmill.sources.tables import ChequeTables, ReceiptTables
 
 
@@ -120,3 +120,34 @@ BARCODE_PERCENT_CONFLICTS_SQL = """
 SELECT shop_id, card_id, COUNT(*) AS records, LIST_SORT(LIST(DISTINCT percent)) AS percents
 FROM cards WHERE card_id IS NOT NULL GROUP BY shop_id, card_id HAVING COUNT(DISTINCT percent) >= 2
 """
+
+
+def normalized_card_id(card_id: F.Column) -> F.Column:
+    """A card id with no-break spaces made blanks, outer blanks trimmed and letters upper-cased."""
+    return F.upper(F.trim(F.regexp_replace(card_id, "\u00a0", " ")))
+
+
+def card_spelling_variants(ledger: DataFrame) -> DataFrame:
+    """Card ids that differ only in case or surrounding blanks, with each spelling's balance.
+
+    Spend under one card written several ways is split over several ledger
+    balances; this lists every spelling of such cards so they can be merged on
+    purpose. Balances are summed per exact spelling first (partial aggregation),
+    so only one row per spelling reaches the grouping by normalized id.
+    """
+    per_spelling = (ledger.filter(F.col("card_id").isNotNull())
+                    .groupBy("card_id").agg(F.sum("amount").cast(BALANCE).alias("balance"))
+                    .withColumn("normalized_id", normalized_card_id(F.col("card_id"))))
+    spellings = per_spelling.groupBy("normalized_id").agg(F.count(F.lit(1)).alias("spellings"))
+    return (per_spelling.join(spellings.filter(F.col("spellings") >= 2), "normalized_id")
+            .select("normalized_id", "card_id", "balance", "spellings"))
+
+
+CARD_SPELLING_VARIANTS_SQL = """
+WITH s AS (
+  SELECT card_id, CAST(SUM(amount) AS DECIMAL(38, 5)) AS balance,
+         UPPER(TRIM(REPLACE(card_id, chr(160), ' '))) AS normalized_id
+  FROM ledger WHERE card_id IS NOT NULL GROUP BY card_id
+), n AS (SELECT normalized_id, COUNT(*) AS spellings FROM s GROUP BY normalized_id HAVING COUNT(*) >= 2)
+SELECT s.normalized_id, s.card_id, s.balance, n.spellings FROM s JOIN n ON n.normalized_id = s.normalized_id
+"""

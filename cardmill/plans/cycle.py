@@ -68,14 +68,14 @@ class SyncState:
     def commit(self, as_of: datetime, folder: str) -> None:
         self.log.commit(f"cycle-{as_of:%Y%m%dT%H%M%S}", folder)
 
-    def ledger(self) -> DataFrame:
-        return read_path(self.spark, self.current()["ledger"], "ledger")
+    def ledger(self, paths: dict[str, str] | None = None) -> DataFrame:
+        return read_path(self.spark, (paths or self.current())["ledger"], "ledger")
 
-    def shops(self) -> DataFrame:
-        return read_shops(self.spark, self.current()["shops"])
+    def shops(self, paths: dict[str, str] | None = None) -> DataFrame:
+        return read_shops(self.spark, (paths or self.current())["shops"])
 
-    def tiers(self) -> DataFrame:
-        return read_path(self.spark, self.current()["tiers"], "tiers")
+    def tiers(self, paths: dict[str, str] | None = None) -> DataFrame:
+        return read_path(self.spark, (paths or self.current())["tiers"], "tiers")
 
 
 def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime,
@@ -85,7 +85,8 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
     `halt_after` ('ledger', 'shops' or 'tiers') stops the run right after that
     write, before the commit, as a lost driver would.
     """
-    ledger, tiers = state.ledger(), state.tiers()
+    paths = state.current()
+    ledger, tiers = state.ledger(paths), state.tiers(paths)
     # Registry-sized tables are small by construction; cached, their size checks and
     # broadcasts below do not re-read their inputs.
     small: list[DataFrame] = []
@@ -94,7 +95,7 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         small.append(df.cache())
         return small[-1]
 
-    shops = keep(state.shops())
+    shops = keep(state.shops(paths))
     out = state.begin(as_of)
     written: dict[str, str] = {}
 

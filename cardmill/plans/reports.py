@@ -219,3 +219,11 @@ def qualifying_cards(spark: SparkSession, tables_dir: str, as_of: datetime = AS_
 
 def tier_changes(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     return tr.tier_changes(_ledger(spark, tables_dir), read_table(spark, tables_dir, "tiers"), as_of)
+
+
+def card_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.card_spelling_variants(_ledger(spark, tables_dir))
+
+
+def future_dated_spend(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return sp.future_dated_spend(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir), as_of)

@@ -11,6 +11,7 @@ from cardmill import schemas
 from cardmill.operators.cheques import cheque_totals_delta, cheque_totals_full
 from cardmill.operators.compaction import compact_ledger
 from cardmill.operators.ledger import rollup_deltas
+from cardmill.operators.quality import card_spelling_variants
 from cardmill.operators.receipts import receipt_totals_delta, receipt_totals_full
 from cardmill.operators.registry import shop_freshness
 from cardmill.operators.tiers import tier_award
@@ -162,3 +163,14 @@ def test_time_of_day(spark):
     assert kept(time(9), time(17)) == [time(9), time(17)]
     assert kept(time(22), time(6)) == [time(0), time(6), time(22)]
     assert kept(time(8), time(8)) == sorted(times)
+
+
+def test_card_spelling_variants(spark):
+    # Made up for the test: one card under four spellings, and a card written one way only.
+    ledger = spark.createDataFrame([
+        ("M123", D(1), 1, at(1)), ("m123", D(2), 1, at(1)), ("M123 ", D(3), 2, at(1)), ("M123\u00a0", D(4), 2, at(1)),
+        ("M123", D(5), 3, at(2)), ("0042", D(9), 1, at(1)), (None, D(7), 1, at(1))], schemas.LEDGER)
+    got = sorted((r["normalized_id"], r["card_id"], r["balance"], r["spellings"])
+                 for r in card_spelling_variants(ledger).collect())
+    assert got == [("M123", "M123", D(6), 4), ("M123", "M123 ", D(3), 4), ("M123", "M123\u00a0", D(4), 4),
+                   ("M123", "m123", D(2), 4)]
