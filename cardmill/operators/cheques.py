@@ -79,7 +79,7 @@ def cheque_totals_delta(tables: ChequeTables, shops: DataFrame, as_of: datetime,
     return _totals(card_record_values(discounted_line_values(tables, cheques), tables), truncate=truncate)
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 CHEQUE_ROWS_SQL = """
 SELECT l.shop_id, l.line_id, l.cheque_id, l.price, l.quantity, c.operated_at, d.card_ref, k.card_id, k.percent,
        l.price * l.quantity AS value

@@ -1,9 +1,8 @@
 """Ledger compaction: one entry per card for each due shop, up to its high-water mark.
 
-The reference behaviour summed later entries too while deleting only up to the
-high-water mark, counting them twice; here only entries up to the mark are
-summed, later entries pass through unchanged, so every (shop, card) balance is
-preserved exactly.
+Only entries up to the mark are summed; later entries pass through unchanged.
+Summing them as well while replacing only entries up to the mark would count
+them twice, so this keeps every (shop, card) balance exactly.
 """
 
 from __future__ import annotations
@@ -71,7 +70,7 @@ def compact_ledger(ledger: DataFrame, shops: DataFrame, as_of: datetime, offset_
     return Compacted(compact_entries(ledger, targets), mark_compacted(shops, targets))
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 _TARGETS_SQL = """
 SELECT shop_id, hw, hw + INTERVAL 2 SECOND AS stamp
 FROM (SELECT shop_id, status, source_type, compact_every_days,

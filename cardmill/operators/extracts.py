@@ -18,6 +18,7 @@ from cardmill.functions import as_ntz
 from cardmill.operators.cheques import card_record_values, discounted_line_values
 from cardmill.operators.receipts import receipt_rows
 from cardmill.operators.registry import bounded_broadcast, delta_due, shops_in_play
+from cardmill.operators.windows import earliest_start
 from cardmill.schemas import LEDGER_AMOUNT, SHOP_COLUMNS
 from cardmill.sources.tables import ChequeTables, ReceiptTables
 
@@ -76,6 +77,9 @@ def extract_entries(receipts: ReceiptTables, cheques: ChequeTables, plan: DataFr
     def closings(table: DataFrame, ts: str, layout: int) -> DataFrame:
         chosen = plan.filter(F.col("source_type") == layout).drop("source_type")
         df = table.filter(F.col(ts) <= stamp) if bound_full else table
+        lowest = earliest_start(chosen, "window_start")
+        if lowest is not None:
+            df = df.filter(F.col(ts) >= as_ntz(lowest))
         return df.join(chosen, "shop_id").filter(_in_window(ts, as_of, closed, bound_full))
 
     footers = closings(receipts.footers, "closed_at", rules.RECEIPT_LAYOUT).select(*receipts.footers.columns)

@@ -130,31 +130,31 @@ def threshold_crossing_dates(ledger: DataFrame, threshold: int = rules.TIER_THRE
 
     The running balance is a prefix sum over batch times, computed in two levels
     so that no single task holds a whole card's history: entries are first summed
-    per (card, batch time), then per (card, month); a window over a card's months
-    gives each month its opening balance, and a window over the batch times
-    inside one card-month adds the running sum within the month.
+    per (card, batch time), then per (card, day); a window over a card's days
+    (a few thousand at most) gives each day its opening balance, and a window over
+    the batch times inside one card-day adds the running sum within the day.
     """
     threshold_value = F.lit(threshold).cast(BALANCE)
     per_batch = (ledger.filter(F.col("card_id").isNotNull())
                  .groupBy("card_id", "batch_ts").agg(F.sum("amount").cast(BALANCE).alias("moved"))
-                 .withColumn("month", F.date_trunc("MONTH", F.col("batch_ts"))))
-    per_month = per_batch.groupBy("card_id", "month").agg(F.sum("moved").alias("month_moved"))
-    by_month = Window.partitionBy("card_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    openings = per_month.select(
-        "card_id", "month",
-        F.coalesce(F.sum("month_moved").over(by_month), F.lit(0).cast(BALANCE)).alias("opening"))
-    in_month = Window.partitionBy("card_id", "month").orderBy("batch_ts").rowsBetween(
+                 .withColumn("day", F.to_date("batch_ts")))
+    per_day = per_batch.groupBy("card_id", "day").agg(F.sum("moved").alias("day_moved"))
+    by_day = Window.partitionBy("card_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = per_day.select(
+        "card_id", "day",
+        F.coalesce(F.sum("day_moved").over(by_day), F.lit(0).cast(BALANCE)).alias("opening"))
+    in_day = Window.partitionBy("card_id", "day").orderBy("batch_ts").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    running = (per_batch.join(openings, ["card_id", "month"])
+    running = (per_batch.join(openings, ["card_id", "day"])
                .select("card_id", "batch_ts",
-                       (F.col("opening") + F.sum("moved").over(in_month)).cast(BALANCE).alias("balance")))
+                       (F.col("opening") + F.sum("moved").over(in_day)).cast(BALANCE).alias("balance")))
     return (running.filter(F.col("balance") > threshold_value)
             .groupBy("card_id").agg(F.min(F.struct("batch_ts", "balance")).alias("first"))
             .select("card_id", F.col("first.batch_ts").alias("crossed_at"),
                     F.col("first.balance").alias("balance_at_crossing")))
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 _SHOP_BOUNDS_SQL = """
 SELECT shop_id,
        NULLIF(last_total_sync, TIMESTAMP '0001-01-01 00:00:00') AS snap,

@@ -75,7 +75,7 @@ def barcode_percent_conflicts(cards: DataFrame) -> DataFrame:
             .filter(F.size("percents") >= 2))
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 RECEIPT_DROPOUTS_SQL = """
 SELECT h.shop_id, COUNT(*) AS receipts,
   COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM receipt_subtotals s WHERE s.shop_id = h.shop_id

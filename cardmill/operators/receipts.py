@@ -72,7 +72,7 @@ def receipt_totals_delta(tables: ReceiptTables, shops: DataFrame, as_of: datetim
     return totals_per_card(in_sync_window(receipt_rows(tables), "closed_at", shops, as_of, closed))
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 RECEIPT_ROWS_SQL = """
 SELECT h.shop_id, h.till_id, h.receipt_id, d.card_id, h.receipt_type, f.closed_at,
        CASE WHEN h.receipt_type IN (1, 4, 9, 10) THEN -s.amount ELSE s.amount END AS value

@@ -144,7 +144,7 @@ def shop_failure_report(outcomes: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 _LOADED_SHOPS_SQL = """
 SELECT shop_id, host, port, db_name,
        NULLIF(last_total_sync, TIMESTAMP '0001-01-01 00:00:00') AS last_total_sync,

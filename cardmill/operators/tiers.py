@@ -52,7 +52,7 @@ def tier_changes(ledger: DataFrame, tiers: DataFrame, as_of: datetime,
             .select("card_id", "old_percent", "new_percent", change.alias("change")))
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 QUALIFYING_CARDS_SQL = """
 SELECT card_id, 5 AS percent, TIMESTAMP '2026-07-01 00:00:00' AS updated_at
 FROM ledger WHERE card_id IS NOT NULL GROUP BY card_id HAVING SUM(amount) > 9999999

@@ -13,6 +13,16 @@ from cardmill.operators.registry import bounded_broadcast
 CLOSED_CHOICES = ("both", "right")
 
 
+def earliest_start(bounds: DataFrame, start: str) -> datetime | None:
+    """The earliest window start over registry-sized `bounds`, or None if any window is open.
+
+    Used as a literal lower bound that reaches the Parquet scan, so files and row
+    groups entirely older than every shop's window are skipped.
+    """
+    row = bounds.agg(F.min(start).alias("lo"), F.count(F.when(F.col(start).isNull(), 1)).alias("open")).first()
+    return None if row is None or row["open"] or row["lo"] is None else row["lo"]
+
+
 def in_sync_window(events: DataFrame, ts: str, shops: DataFrame, as_of: datetime,
                    closed: str = "both") -> DataFrame:
     """Events from their shop's last_sync up to as_of.
@@ -28,6 +38,9 @@ def in_sync_window(events: DataFrame, ts: str, shops: DataFrame, as_of: datetime
     bounds = bounded_broadcast(shops.select("shop_id", F.col("last_sync").alias("_window_start")))
     start = F.col("_window_start")
     after_start = F.col(ts) >= start if closed == "both" else F.col(ts) > start
+    lowest = earliest_start(bounds, "_window_start")
+    if lowest is not None:
+        events = events.filter(F.col(ts) >= as_ntz(lowest))
     return (events.filter(F.col(ts) <= as_ntz(as_of))
             .join(bounds, "shop_id")
             .filter(start.isNull() | after_start)

@@ -186,7 +186,7 @@ def replay_cycles(spark: SparkSession, tables_dir: str, start: datetime = REPLAY
     return shop_card_balances(state.ledger())
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 _CYCLE_SQL = """
 WITH s AS (
   SELECT shop_id, host, port, db_name, compact_every_days, delta_every_hours, source_type, status,

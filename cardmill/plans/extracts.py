@@ -141,7 +141,7 @@ def ledger_vs_full_extract(spark: SparkSession, tables_dir: str, as_of: datetime
     return both.withColumn("difference", (F.col("ledger_amount") - F.col("source_amount")).cast(BALANCE))
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 _SHOPS_SQL = """
 SELECT shop_id, status, source_type, delta_every_hours,
        NULLIF(last_total_sync, TIMESTAMP '0001-01-01 00:00:00') AS snap,

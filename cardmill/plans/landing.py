@@ -51,7 +51,7 @@ def cheque_dropouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(reports["dropouts"])
 
 
-# Reference SQL over the raw tables, one constant per result.
+# The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 def _counts_sql(table: str, keys: tuple[str, ...]) -> str:
     bad = " OR ".join(f"{k} IS NULL" for k in keys)
     return (f"SELECT '{table}' AS table_name, shop_id, COUNT(*) AS rows_in, "

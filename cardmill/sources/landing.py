@@ -23,6 +23,10 @@ from cardmill.sources.tables import read_table
 LANDED = "landed"
 REJECTED = "rejected"
 
+# Closing tables are sorted by time inside each shop folder, so that the time
+# bounds of sync windows skip row groups; the others by their key.
+SORT_ORDER = {"receipt_footers": ("closed_at",), "cheques": ("operated_at",)}
+
 
 def key_missing(table: str) -> F.Column:
     """True for rows of `table` with a null in any of its key columns."""
@@ -32,7 +36,7 @@ def key_missing(table: str) -> F.Column:
 def land_table(df: DataFrame, table: str, path: str) -> None:
     """Write one table split by outcome and shop in a single pass."""
     outcome = F.when(key_missing(table), F.lit(REJECTED)).otherwise(F.lit(LANDED))
-    keys = [c for c in KEY_COLUMNS[table] if c != "shop_id"]
+    keys = list(SORT_ORDER.get(table, [c for c in KEY_COLUMNS[table] if c != "shop_id"]))
     (df.withColumn("outcome", outcome)
        .repartitionByRange("outcome", "shop_id", *keys)
        .sortWithinPartitions("outcome", "shop_id", *keys)

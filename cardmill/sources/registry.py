@@ -9,7 +9,7 @@ from cardmill.functions import never_to_null
 from cardmill.schemas import SHOP_COLUMNS, SHOPS
 from cardmill.sources.tables import table_path
 
-# The registry with its zero dates read as null, for the reference SQL of other queries.
+# The registry with its zero dates read as null, for the SQL statements of other results.
 LOADED_SHOPS_SQL = """
 SELECT shop_id, host, port, db_name,
        NULLIF(last_total_sync, TIMESTAMP '0001-01-01 00:00:00') AS last_total_sync,

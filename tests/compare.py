@@ -1,4 +1,4 @@
-"""Row comparison between a Spark result and the reference SQL run in DuckDB."""
+"""Row comparison between a Spark result and equivalent SQL run in DuckDB."""
 
 from __future__ import annotations
 
