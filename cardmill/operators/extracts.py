@@ -18,7 +18,6 @@ from cardmill.functions import as_ntz
 from cardmill.operators.cheques import card_record_values, discounted_line_values
 from cardmill.operators.receipts import receipt_rows
 from cardmill.operators.registry import bounded_broadcast, delta_due, shops_in_play
-from cardmill.operators.windows import earliest_start
 from cardmill.schemas import LEDGER_AMOUNT, SHOP_COLUMNS
 from cardmill.sources.tables import ChequeTables, ReceiptTables
 
@@ -52,6 +51,18 @@ def extract_plan(shops: DataFrame, as_of: datetime, steps: tuple[str, ...] = (FU
     return plan.filter(F.col("step").isin(*steps))
 
 
+def earliest_starts(plan: DataFrame) -> dict[int, datetime | None]:
+    """Per layout, the earliest window start of the planned shops, None where a window is open.
+
+    One aggregate over the registry-sized plan; the bounds become literal filters
+    that reach the scans of the closing tables.
+    """
+    rows = plan.groupBy("source_type").agg(
+        F.min("window_start").alias("lo"), F.count(F.when(F.col("window_start").isNull(), 1)).alias("open")
+    ).collect()
+    return {r["source_type"]: None if r["open"] else r["lo"] for r in rows}
+
+
 def _in_window(ts: str, as_of: datetime, closed: str, bound_full: bool) -> Column:
     start = F.col("window_start")
     after = F.col(ts) >= start if closed == "both" else F.col(ts) > start
@@ -73,13 +84,13 @@ def extract_entries(receipts: ReceiptTables, cheques: ChequeTables, plan: DataFr
     """
     plan = bounded_broadcast(plan.select("shop_id", "source_type", "step", "window_start"))
     stamp = as_ntz(as_of)
+    lowest = earliest_starts(plan)
 
     def closings(table: DataFrame, ts: str, layout: int) -> DataFrame:
         chosen = plan.filter(F.col("source_type") == layout).drop("source_type")
         df = table.filter(F.col(ts) <= stamp) if bound_full else table
-        lowest = earliest_start(chosen, "window_start")
-        if lowest is not None:
-            df = df.filter(F.col(ts) >= as_ntz(lowest))
+        if lowest.get(layout) is not None:
+            df = df.filter(F.col(ts) >= as_ntz(lowest[layout]))
         return df.join(chosen, "shop_id").filter(_in_window(ts, as_of, closed, bound_full))
 
     footers = closings(receipts.footers, "closed_at", rules.RECEIPT_LAYOUT).select(*receipts.footers.columns)
@@ -110,7 +121,8 @@ def apply_extract_outcomes(shops: DataFrame, plan: DataFrame, batch: DataFrame,
     """Registry after an extract batch: planned shops become ready; shops that wrote rows
     move last_sync to as_of, and full extracts also the snapshot time."""
     counts = batch_row_counts(batch, plan)
-    outcome = bounded_broadcast(plan.select("shop_id", "step").join(counts, "shop_id"))
+    # Registry joined with registry-sized outcomes: both sides are small, no broadcast hint needed.
+    outcome = plan.select("shop_id", "step").join(counts, "shop_id")
     joined = shops.join(outcome, "shop_id", "left")
     planned = F.col("step").isNotNull()
     wrote = planned & (F.col("rows") > 0)
