@@ -1,8 +1,8 @@
 """Accruals: receipt closings and cheques, read as streams, become ledger entries.
 
 Only the closing tables (receipt footers, cheques) are streamed; the other tables
-of each layout are read whole and joined to each micro-batch, which assumes they
-land before their closings. Each micro-batch runs the batch totals operator on
+of each layout are joined to each micro-batch, cut first to the batch's shops and
+id range, which assumes they land before their closings. Each micro-batch runs the batch totals operator on
 its closings and appends the result to a keyed store under the batch id, so a
 micro-batch replayed after a restart finds its key committed and adds nothing.
 Totals are not truncated, so they do not depend on batch boundaries.
@@ -40,6 +40,39 @@ class AccrualSources:
     cheques: ChequeTables
 
 
+def _id_range(batch: DataFrame, key: str) -> tuple[list[int], object, object]:
+    """Shops, lowest and highest id of a micro-batch, from one small aggregate."""
+    row = batch.agg(F.collect_set("shop_id").alias("shops"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    return list(row["shops"] or []), row["lo"], row["hi"]
+
+
+def receipts_for_batch(tables: ReceiptTables, footers: DataFrame) -> ReceiptTables:
+    """The receipt tables cut to a micro-batch's shops and receipt-id range.
+
+    The cut is a superset of the rows the batch's closings join, so totals are
+    unchanged; as literal filters it reaches the scans, where shop folders and
+    id-sorted row groups outside the batch are skipped instead of re-read.
+    """
+    shops, lo, hi = _id_range(footers, "receipt_id")
+    if lo is None:
+        return tables._replace(footers=footers)
+
+    def cut(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("shop_id").isin(shops) & F.col("receipt_id").between(lo, hi))
+
+    return ReceiptTables(cut(tables.headers), cut(tables.subtotals), footers, cut(tables.discounts))
+
+
+def cheques_for_batch(tables: ChequeTables, cheques: DataFrame) -> ChequeTables:
+    """The cheque tables cut to a micro-batch's shops and cheque-id range (see receipts_for_batch)."""
+    shops, lo, hi = _id_range(cheques, "cheque_id")
+    if lo is None:
+        return tables._replace(cheques=cheques)
+    in_shops = F.col("shop_id").isin(shops)
+    return ChequeTables(cheques, tables.lines.filter(in_shops & F.col("cheque_id").between(lo, hi)),
+                        tables.line_discounts.filter(in_shops), tables.cards.filter(in_shops))
+
+
 def _stamp(totals: DataFrame) -> DataFrame:
     return totals.select("card_id", "amount", "shop_id", F.localtimestamp().alias("batch_ts"))
 
@@ -59,13 +92,13 @@ def start_accruals(spark: SparkSession, sources: AccrualSources, store: KeyedApp
         return reader.parquet(path)
 
     def receipts_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = receipt_totals_full(sources.receipts._replace(footers=batch))
+        totals = receipt_totals_full(receipts_for_batch(sources.receipts, batch))
         store.append(_stamp(totals), f"receipts-{batch_id}")
         if halt_after_batch is not None and batch_id >= halt_after_batch:
             raise StreamHalted(f"receipt accruals stopped after batch {batch_id}")
 
     def cheques_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = cheque_totals_full(sources.cheques._replace(cheques=batch))
+        totals = cheque_totals_full(cheques_for_batch(sources.cheques, batch))
         store.append(_stamp(totals), f"cheques-{batch_id}")
         if halt_after_batch is not None and batch_id >= halt_after_batch:
             raise StreamHalted(f"cheque accruals stopped after batch {batch_id}")
