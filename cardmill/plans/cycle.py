@@ -2,8 +2,8 @@
 
 One cycle is one batch job for the whole chain. Its state - ledger, registry and
 tiers - lives in versions committed together: a cycle reads the last committed
-state, writes the new ledger, then the registry, then the tiers, each to a fresh
-folder, and commits the three at the end. A cycle stopped after any write leaves
+state, writes the new ledger (new segments and a new manifest), then the
+registry, then the tiers, each to a fresh folder, and commits the three at the end. A cycle stopped after any write leaves
 the committed state untouched, so running it again with the same as_of starts
 from the same inputs and produces exactly the uninterrupted result; a complete
 second run with the same as_of finds no new events and changes no balance.
@@ -35,12 +35,12 @@ from cardmill.operators.compaction import compact_entries, compaction_targets, m
 from cardmill.operators.extracts import FULL, apply_extract_outcomes, extract_entries, extract_plan
 from cardmill.operators.ledger import shop_card_balances
 from cardmill.operators.receipts import RECEIPT_ROWS_SQL
-from cardmill.operators.registry import bounded_broadcast
 from cardmill.operators.tiers import tier_award
 from cardmill.plans.maintenance import RunHalted
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
-from cardmill.sources.store import CommitLog, write_clustered
+from cardmill.sources.segments import SegmentedLedger, replace_shops
+from cardmill.sources.store import CommitLog
 from cardmill.sources.tables import read_cheque_tables, read_path, read_receipt_tables, table_path
 
 AS_OF = rules.DEFAULT_AS_OF
@@ -48,19 +48,26 @@ STATE_TABLES = ("ledger", "shops", "tiers")
 
 
 class SyncState:
-    """Committed ledger, registry and tiers; the seed tables until the first commit."""
+    """Committed ledger, registry and tiers; the seed tables until the first commit.
+
+    The ledger is kept as segments plus a per-shop manifest (see
+    `cardmill.sources.segments`), so a cycle writes only the entries it adds and
+    the entries of the shops it compacts; the registry and tiers are small and are
+    written whole.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str):
         self.spark = spark
         self.log = CommitLog(spark, root)
         self.seed = {name: table_path(seed_dir, name) for name in STATE_TABLES}
+        self.segments = SegmentedLedger(spark, f"{root}/segments", self.seed["ledger"])
 
     def current(self) -> dict[str, str]:
         records = self.log.records()
         if not records:
             return dict(self.seed)
         folder = records[-1][1]
-        return {name: f"{folder}/{name}" for name in STATE_TABLES}
+        return {"ledger": f"{folder}/manifest", "shops": f"{folder}/shops", "tiers": f"{folder}/tiers"}
 
     def begin(self, as_of: datetime) -> str:
         return self.log.new_path(f"cycle-{as_of:%Y%m%dT%H%M%S}")
@@ -68,8 +75,14 @@ class SyncState:
     def commit(self, as_of: datetime, folder: str) -> None:
         self.log.commit(f"cycle-{as_of:%Y%m%dT%H%M%S}", folder)
 
+    def manifest(self, paths: dict[str, str] | None = None) -> DataFrame:
+        paths = paths or self.current()
+        if paths["ledger"] == self.seed["ledger"]:
+            return self.segments.seed_manifest()
+        return self.segments.read_manifest(paths["ledger"])
+
     def ledger(self, paths: dict[str, str] | None = None) -> DataFrame:
-        return read_path(self.spark, (paths or self.current())["ledger"], "ledger")
+        return self.segments.read(self.manifest(paths))
 
     def shops(self, paths: dict[str, str] | None = None) -> DataFrame:
         return read_shops(self.spark, (paths or self.current())["shops"])
@@ -86,7 +99,7 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
     write, before the commit, as a lost driver would.
     """
     paths = state.current()
-    ledger, tiers = state.ledger(paths), state.tiers(paths)
+    tiers = state.tiers(paths)
     # Registry-sized tables are small by construction; cached, their size checks and
     # broadcasts below do not re-read their inputs.
     small: list[DataFrame] = []
@@ -96,6 +109,7 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         return small[-1]
 
     shops = keep(state.shops(paths))
+    manifest = keep(state.manifest(paths))
     out = state.begin(as_of)
     written: dict[str, str] = {}
 
@@ -103,30 +117,36 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         if halt_after == step:
             raise RunHalted(step, written)
 
-    # 1. Extract batch, staged once so the steps below read it instead of recomputing it.
+    # 1. The extract batch becomes a segment of its own; full extracts replace their
+    #    shops' pairings, deltas add one.
     plan = keep(extract_plan(shops, as_of))
-    entries = extract_entries(read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
-                              plan, as_of, closed="right", bound_full=True, truncate_deltas=True)
-    entries.write.mode("errorifexists").parquet(f"{out}/entries")
-    entries = read_path(spark, f"{out}/entries", "ledger")
-
-    # 2. Registry after the extracts; 3. compaction on that registry.
+    entries_segment = state.segments.write_segment(
+        extract_entries(read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
+                        plan, as_of, closed="right", bound_full=True, truncate_deltas=True))
+    entries = state.segments.read_segment(entries_segment)
+    replaced = plan.filter(F.col("step") == FULL).select("shop_id")
+    extracted_manifest = keep(replace_shops(manifest, replaced, state.segments.pairs(entries_segment)))
+
+    # 2. Registry after the extracts; 3. compaction on that registry rewrites only the
+    #    compacted shops' entries, into one more segment.
     extracted = keep(apply_extract_outcomes(shops, plan, entries, as_of))
     targets = keep(compaction_targets(extracted, as_of, offset_seconds=0))
-    replaced = bounded_broadcast(plan.filter(F.col("step") == FULL).select("shop_id"))
-    kept = ledger.join(replaced, "shop_id", "left_anti").select(*ledger.columns)
-    new_ledger = compact_entries(kept.unionByName(entries), targets)
-
-    written["ledger"] = f"{out}/ledger"
-    write_clustered(new_ledger, written["ledger"], ("card_id", "batch_ts"))
+    new_manifest = extracted_manifest
+    if targets.count() > 0:
+        due = state.segments.read(extracted_manifest.join(targets.select("shop_id"), "shop_id", "left_semi"))
+        compacted_segment = state.segments.write_segment(compact_entries(due, targets))
+        new_manifest = replace_shops(extracted_manifest, targets, state.segments.pairs(compacted_segment))
+
+    written["ledger"] = f"{out}/manifest"
+    new_manifest.coalesce(1).write.mode("errorifexists").parquet(written["ledger"])
     halt("ledger")
     written["shops"] = f"{out}/shops"
     mark_compacted(extracted, targets).coalesce(1).write.mode("errorifexists").parquet(written["shops"])
     halt("shops")
     # 4. Tiers from the complete new ledger, as written.
     written["tiers"] = f"{out}/tiers"
-    tier_award(read_path(spark, written["ledger"], "ledger"), tiers, as_of).write.mode("errorifexists").parquet(
-        written["tiers"])
+    new_ledger = state.segments.read(state.segments.read_manifest(written["ledger"]))
+    tier_award(new_ledger, tiers, as_of).write.mode("errorifexists").parquet(written["tiers"])
     halt("tiers")
     state.commit(as_of, out)
     for df in small:

@@ -1,0 +1,86 @@
+"""A ledger kept as immutable segments plus a manifest of which shop lives in which segment.
+
+Rewriting the whole ledger to change a few shops costs a full pass over it. Here
+a change writes only the rows it produces into a new segment folder, and a new
+manifest - one row per (shop, segment), a table of registry size - says where
+each shop's entries live: appended entries add a pairing, a shop whose entries
+are replaced drops its old pairings and gains the new one, and untouched shops
+keep theirs. Reading a version scans the segments it names once and keeps each
+row only if its (shop, segment) pairing is in the manifest, a broadcast
+semi-join. Segments are never changed or deleted, so every manifest ever
+committed stays readable.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cardmill.schemas import LEDGER, LEDGER_COLUMNS
+from cardmill.sources.store import write_clustered
+
+SEED = "seed"
+SEGMENT_NAME = r"/(seg-[0-9a-f]+)/[^/]*$"
+MANIFEST = T.StructType([T.StructField("shop_id", T.IntegerType(), True),
+                         T.StructField("segment", T.StringType(), False)])
+# A manifest pairs registry shops with segments; it is broadcast below this many rows.
+MAX_BROADCAST_PAIRS = 2_000_000
+
+
+class SegmentedLedger:
+    """Segments below `root`; `seed` names an existing ledger table used as the first segment."""
+
+    def __init__(self, spark: SparkSession, root: str, seed: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.seed = seed
+
+    def _path(self, name: str) -> str:
+        return self.seed if name == SEED else f"{self.root}/{name}"
+
+    def write_segment(self, entries: DataFrame) -> str:
+        """Write ledger rows as a new segment, clustered by shop and card; returns its name."""
+        name = f"seg-{uuid.uuid4().hex}"
+        write_clustered(entries.select(*LEDGER_COLUMNS), self._path(name), ("card_id", "batch_ts"))
+        return name
+
+    def pairs(self, name: str) -> DataFrame:
+        """(shop, segment) pairings of every shop with rows in a segment; reads only shop_id."""
+        return (self.spark.read.schema(LEDGER).parquet(self._path(name))
+                .select("shop_id").distinct().select("shop_id", F.lit(name).alias("segment")))
+
+    def seed_manifest(self) -> DataFrame:
+        return self.pairs(SEED)
+
+    def read_manifest(self, path: str) -> DataFrame:
+        return self.spark.read.schema(MANIFEST).parquet(path)
+
+    def read_segment(self, name: str) -> DataFrame:
+        """Every row of one segment."""
+        return self.spark.read.schema(LEDGER).parquet(self._path(name)).select(*LEDGER_COLUMNS)
+
+    def read(self, manifest: DataFrame) -> DataFrame:
+        """The ledger rows a manifest names.
+
+        One small aggregate gives both the segments to scan and the manifest's size,
+        which decides whether the manifest is broadcast for the semi-join.
+        """
+        per_segment = manifest.groupBy("segment").count().collect()
+        if not per_segment:
+            return self.spark.createDataFrame([], LEDGER)
+        names = sorted(r["segment"] for r in per_segment)
+        pairs = sum(r["count"] for r in per_segment)
+        side = F.broadcast(manifest) if pairs <= MAX_BROADCAST_PAIRS else manifest
+        found = F.regexp_extract(F.col("_metadata.file_path"), SEGMENT_NAME, 1)
+        rows = (self.spark.read.schema(LEDGER).parquet(*[self._path(n) for n in names])
+                .withColumn("segment", F.when(found == "", F.lit(SEED)).otherwise(found)))
+        return rows.join(side, ["shop_id", "segment"], "left_semi").select(*LEDGER_COLUMNS)
+
+
+def replace_shops(manifest: DataFrame, shop_ids: DataFrame, added: DataFrame) -> DataFrame:
+    """Manifest with the given shops' pairings dropped, then the pairings of `added` appended."""
+    kept = manifest.join(shop_ids.select("shop_id"), "shop_id", "left_anti").select("shop_id", "segment")
+    return kept.unionByName(added.select("shop_id", "segment"))
