@@ -106,8 +106,13 @@ def extract_entries(receipts: ReceiptTables, cheques: ChequeTables, plan: DataFr
     cheque_entries = (per_card.join(plan.select("shop_id", "step"), "shop_id")
                       .select("shop_id", "card_id", amount.alias("amount")))
 
-    return (receipt_entries.unionByName(cheque_entries)
-            .select("card_id", "amount", "shop_id", stamp.alias("batch_ts")))
+    return stamp_batch(receipt_entries.unionByName(cheque_entries), as_of)
+
+
+def stamp_batch(totals: DataFrame, as_of: datetime) -> DataFrame:
+    """Per-card totals shaped as ledger rows of one batch, stamped with its time."""
+    return totals.select("card_id", F.col("amount").cast(LEDGER_AMOUNT).alias("amount"), "shop_id",
+                         as_ntz(as_of).alias("batch_ts"))
 
 
 def batch_row_counts(batch: DataFrame, attempted: DataFrame) -> DataFrame:

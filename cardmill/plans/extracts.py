@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill import rules
-from cardmill.functions import as_ntz
 from cardmill.operators import cheques as ch
 from cardmill.operators import receipts as rc
 from cardmill.operators.extracts import (
@@ -23,6 +22,7 @@ from cardmill.operators.extracts import (
     batch_row_counts as count_batch_rows,
     extract_entries,
     extract_plan,
+    stamp_batch,
 )
 from cardmill.operators.ledger import shop_card_balances
 from cardmill.operators.registry import shops_in_play
@@ -101,8 +101,7 @@ def append_ledger(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
     """Append the receipt totals as one batch, retry the append, and read the ledger back."""
     store = KeyedAppends(spark, f"{new_run_dir(spark, 'append-ledger')}/ledger",
                          base=table_path(tables_dir, "ledger"))
-    batch = rc.receipt_totals_full(read_receipt_tables(spark, tables_dir)).select(
-        "card_id", "amount", "shop_id", as_ntz(as_of).alias("batch_ts"))
+    batch = stamp_batch(rc.receipt_totals_full(read_receipt_tables(spark, tables_dir)), as_of)
     key = batch_key("receipts", as_of)
     store.append(batch, key)
     store.append(batch, key)  # the retry finds the key committed and adds nothing
@@ -223,3 +222,23 @@ SELECT shop_id, card_id, CAST(SUM(l) AS DECIMAL(38, 5)) AS ledger_amount,
        CAST(SUM(s) AS DECIMAL(38, 5)) AS source_amount, CAST(SUM(l) - SUM(s) AS DECIMAL(38, 5)) AS difference
 FROM u GROUP BY shop_id, card_id
 """
+
+
+def ledger_drift_by_shop(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per shop: ledger and source totals, the cards whose balances differ, and the summed
+    absolute difference; shops drift through double-counted edges, missed deltas or retries."""
+    pairs = ledger_vs_full_extract(spark, tables_dir, as_of)
+    return pairs.groupBy("shop_id").agg(
+        F.sum("ledger_amount").cast(BALANCE).alias("ledger_amount"),
+        F.sum("source_amount").cast(BALANCE).alias("source_amount"),
+        F.count(F.when(F.col("difference") != 0, 1)).alias("cards_off"),
+        F.sum(F.abs("difference")).cast(BALANCE).alias("absolute_difference"))
+
+
+LEDGER_DRIFT_BY_SHOP_SQL = f"""
+SELECT shop_id, CAST(SUM(ledger_amount) AS DECIMAL(38, 5)) AS ledger_amount,
+       CAST(SUM(source_amount) AS DECIMAL(38, 5)) AS source_amount,
+       COUNT(*) FILTER (WHERE difference <> 0) AS cards_off,
+       CAST(SUM(ABS(difference)) AS DECIMAL(38, 5)) AS absolute_difference
+FROM ({LEDGER_VS_FULL_EXTRACT_SQL}) p GROUP BY shop_id
+"""

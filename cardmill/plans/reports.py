@@ -21,7 +21,8 @@ from cardmill.operators import spend as sp
 from cardmill.operators import tiers as tr
 from cardmill.operators import windows as wn
 from cardmill.sources.registry import read_shops_table
-from cardmill.sources.tables import read_cheque_tables, read_receipt_tables, read_table
+from cardmill.sources.ledger import read_ledger
+from cardmill.sources.tables import read_cheque_tables, read_receipt_tables, read_table, table_path
 
 AS_OF = rules.DEFAULT_AS_OF
 NIGHT_START, NIGHT_END = time(22, 0, 0), time(6, 0, 0)
@@ -136,7 +137,7 @@ def for_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows of the ready cheque-layout shops."""
     shops = read_shops_table(spark, tables_dir)
     chosen = shops.filter((F.col("status") == rules.STATUS_READY) & (F.col("source_type") == rules.CHEQUE_LAYOUT))
-    return rg.for_shops(read_table(spark, tables_dir, "ledger"), chosen)
+    return rg.for_shops(_ledger(spark, tables_dir), chosen)
 
 
 def shop_freshness(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -162,7 +163,7 @@ def shop_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Ledger and tiers.
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ledger")
+    return read_ledger(spark, table_path(tables_dir, "ledger"))
 
 
 def card_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,3 +228,11 @@ def card_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def future_dated_spend(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     return sp.future_dated_spend(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir), as_of)
+
+
+def shop_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.shop_daily_spend(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir))
+
+
+def return_share_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.return_share_by_shop(read_receipt_tables(spark, tables_dir))

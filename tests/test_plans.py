@@ -8,6 +8,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from cardmill.plans import reports
+from cardmill.sources.ledger import read_ledger
+from cardmill.sources.tables import table_path
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -52,3 +54,8 @@ def test_only_needed_columns_are_read(spark, tiny):
 def test_registry_is_broadcast_not_shuffled_against_events(spark, tiny):
     text = plan_text(reports.receipt_totals_delta(spark, tiny))
     assert "BroadcastHashJoin" in text
+
+
+def test_ledger_shop_filter_reaches_the_scan(spark, tiny):
+    text = plan_text(read_ledger(spark, table_path(tiny, "ledger"), [7, 3]))
+    assert "PushedFilters: [In(shop_id, [3,7])]" in text
