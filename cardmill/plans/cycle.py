@@ -39,7 +39,7 @@ from cardmill.operators.tiers import tier_award
 from cardmill.plans.maintenance import RunHalted
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
-from cardmill.sources.segments import SegmentedLedger, replace_shops
+from cardmill.sources.segments import MAX_SEGMENTS, SegmentedLedger, consolidate_if_scattered, replace_shops
 from cardmill.sources.store import CommitLog
 from cardmill.sources.tables import read_cheque_tables, read_path, read_receipt_tables, table_path
 
@@ -92,11 +92,12 @@ class SyncState:
 
 
 def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime,
-                   halt_after: str | None = None) -> str:
+                   halt_after: str | None = None, max_segments: int = MAX_SEGMENTS) -> str:
     """Run one cycle from the committed state and commit its result; returns its folder.
 
     `halt_after` ('ledger', 'shops' or 'tiers') stops the run right after that
-    write, before the commit, as a lost driver would.
+    write, before the commit, as a lost driver would. A ledger spread over more
+    than `max_segments` segments is consolidated into one.
     """
     paths = state.current()
     tiers = state.tiers(paths)
@@ -137,6 +138,8 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         compacted_segment = state.segments.write_segment(compact_entries(due, targets))
         new_manifest = replace_shops(extracted_manifest, targets, state.segments.pairs(compacted_segment))
 
+    new_manifest = consolidate_if_scattered(state.segments, new_manifest, max_segments)
+
     written["ledger"] = f"{out}/manifest"
     new_manifest.coalesce(1).write.mode("errorifexists").parquet(written["ledger"])
     halt("ledger")

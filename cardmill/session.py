@@ -43,16 +43,13 @@ def scratch_root(spark: SparkSession) -> str:
     executor can read them back. Only a local-mode session without the
     setting gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = current.get() if current.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="cardmill-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -61,10 +58,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one run of a job."""
     return f"{scratch_root(spark)}/cardmill/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))

@@ -28,6 +28,8 @@ MANIFEST = T.StructType([T.StructField("shop_id", T.IntegerType(), True),
                          T.StructField("segment", T.StringType(), False)])
 # A manifest pairs registry shops with segments; it is broadcast below this many rows.
 MAX_BROADCAST_PAIRS = 2_000_000
+# Beyond this many segments a version is consolidated into a single fresh segment.
+MAX_SEGMENTS = 64
 
 
 class SegmentedLedger:
@@ -80,6 +82,19 @@ class SegmentedLedger:
         return rows.join(side, ["shop_id", "segment"], "left_semi").select(*LEDGER_COLUMNS)
 
 
+def consolidate_if_scattered(ledger: SegmentedLedger, manifest: DataFrame,
+                             max_segments: int = MAX_SEGMENTS) -> DataFrame:
+    """The manifest itself, or - once it names more than `max_segments` segments - the
+    manifest of one fresh segment holding exactly its live rows.
+
+    Superseded rows in old segments are read and dropped on every scan; rewriting
+    the live rows now and then bounds that waste, at the cost of one full pass.
+    """
+    if manifest.select("segment").distinct().count() <= max_segments:
+        return manifest
+    return ledger.pairs(ledger.write_segment(ledger.read(manifest)))
+
+
 def replace_shops(manifest: DataFrame, shop_ids: DataFrame, added: DataFrame) -> DataFrame:
     """Manifest with the given shops' pairings dropped, then the pairings of `added` appended."""
     kept = manifest.join(shop_ids.select("shop_id"), "shop_id", "left_anti").select("shop_id", "segment")

@@ -23,11 +23,11 @@ import re
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cardmill.schemas import TABLES
-from cardmill.session import path_exists
 
 COMMITS = T.StructType([
     T.StructField("key", T.StringType(), False),
@@ -73,11 +73,14 @@ class CommitLog:
         self.log_path = f"{self.root}/_commits"
 
     def records(self) -> list[tuple[str, str]]:
-        """(key, path) of every commit, oldest first."""
-        if not path_exists(self.spark, self.log_path):
-            return []
-        rows = (self.spark.read.schema(COMMITS).parquet(f"{self.log_path}/*")
-                .orderBy("committed_at", "key").collect())
+        """(key, path) of every commit, oldest first; none before the first commit."""
+        try:
+            rows = (self.spark.read.schema(COMMITS).parquet(f"{self.log_path}/*")
+                    .orderBy("committed_at", "key").collect())
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
         return [(r["key"], r["path"]) for r in rows]
 
     def commit(self, key: str, path: str) -> None:

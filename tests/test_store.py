@@ -49,3 +49,14 @@ def test_a_cycle_stopped_after_any_write_reruns_to_the_same_state(spark, tiny, s
     run_sync_cycle(spark, stopped, tiny, AS_OF)
     for read in ("ledger", "shops", "tiers"):
         assert sorted(rows_of(getattr(stopped, read)()), key=repr) == sorted(rows_of(getattr(whole, read)()), key=repr)
+
+
+def test_a_consolidated_ledger_holds_the_same_rows(spark, tiny):
+    scattered = SyncState(spark, new_run_dir(spark, "cycle-scattered"), tiny)
+    merged = SyncState(spark, new_run_dir(spark, "cycle-merged"), tiny)
+    for day in (29, 30):
+        run_sync_cycle(spark, scattered, tiny, datetime(2026, 6, day))
+        run_sync_cycle(spark, merged, tiny, datetime(2026, 6, day), max_segments=1)
+    assert merged.manifest().select("segment").distinct().count() == 1
+    assert scattered.manifest().select("segment").distinct().count() > 1
+    assert sorted(rows_of(merged.ledger()), key=repr) == sorted(rows_of(scattered.ledger()), key=repr)
