@@ -116,15 +116,20 @@ def stamp_batch(totals: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def batch_row_counts(batch: DataFrame, attempted: DataFrame) -> DataFrame:
-    """Rows a batch holds per attempted shop, zero included."""
-    counts = batch.groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows a batch holds per attempted shop, zero included.
+
+    `batch` may also be given already counted, as (shop_id, rows).
+    """
+    counts = batch if batch.columns == ["shop_id", "rows"] else (
+        batch.groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows")))
     return (attempted.select("shop_id").distinct().join(counts, "shop_id", "left")
             .select("shop_id", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
 
 
 def apply_extract_outcomes(shops: DataFrame, plan: DataFrame, batch: DataFrame, as_of: datetime) -> DataFrame:
     """Registry after an extract batch: planned shops become ready; shops that wrote rows
-    move last_sync to as_of, and full extracts also the snapshot time."""
+    move last_sync to as_of, and full extracts also the snapshot time. `batch` is the
+    batch's ledger rows or their (shop_id, rows) counts."""
     counts = batch_row_counts(batch, plan)
     # Registry joined with registry-sized outcomes: both sides are small, no broadcast hint needed.
     outcome = plan.select("shop_id", "step").join(counts, "shop_id")

@@ -125,20 +125,22 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         extract_entries(read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
                         plan, as_of, closed="right", bound_full=True, truncate_deltas=True))
     entries = state.segments.read_segment(entries_segment)
+    # Rows per shop in the batch: they move the registry and pair shops with the segment.
+    counts = keep(entries.groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows")))
     replaced = plan.filter(F.col("step") == FULL).select("shop_id")
-    extracted_manifest = keep(replace_shops(manifest, replaced, state.segments.pairs(entries_segment)))
+    entry_pairs = counts.select("shop_id", F.lit(entries_segment).alias("segment"))
+    extracted_manifest = keep(replace_shops(manifest, replaced, entry_pairs))
 
     # 2. Registry after the extracts; 3. compaction on that registry rewrites only the
     #    compacted shops' entries, into one more segment.
-    extracted = keep(apply_extract_outcomes(shops, plan, entries, as_of))
+    extracted = keep(apply_extract_outcomes(shops, plan, counts, as_of))
     targets = keep(compaction_targets(extracted, as_of, offset_seconds=0))
     new_manifest = extracted_manifest
     if targets.count() > 0:
         due = state.segments.read(extracted_manifest.join(targets.select("shop_id"), "shop_id", "left_semi"))
         compacted_segment = state.segments.write_segment(compact_entries(due, targets))
         new_manifest = replace_shops(extracted_manifest, targets, state.segments.pairs(compacted_segment))
-
-    new_manifest = consolidate_if_scattered(state.segments, new_manifest, max_segments)
+    new_manifest = keep(consolidate_if_scattered(state.segments, keep(new_manifest), max_segments))
 
     written["ledger"] = f"{out}/manifest"
     new_manifest.coalesce(1).write.mode("errorifexists").parquet(written["ledger"])
@@ -148,7 +150,7 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
     halt("shops")
     # 4. Tiers from the complete new ledger, as written.
     written["tiers"] = f"{out}/tiers"
-    new_ledger = state.segments.read(state.segments.read_manifest(written["ledger"]))
+    new_ledger = state.segments.read(new_manifest)
     tier_award(new_ledger, tiers, as_of).write.mode("errorifexists").parquet(written["tiers"])
     halt("tiers")
     state.commit(as_of, out)
