@@ -11,6 +11,7 @@ from cardmill import schemas
 from cardmill.plans.cycle import SyncState, run_sync_cycle
 from cardmill.plans.maintenance import RunHalted
 from cardmill.session import new_run_dir
+from cardmill.sources.landing import LandingArea, land_tables
 from cardmill.sources.store import KeyedAppends, TableVersions
 from tests.compare import rows_of
 
@@ -60,3 +61,14 @@ def test_a_consolidated_ledger_holds_the_same_rows(spark, tiny):
     assert merged.manifest().select("segment").distinct().count() == 1
     assert scattered.manifest().select("segment").distinct().count() > 1
     assert sorted(rows_of(merged.ledger()), key=repr) == sorted(rows_of(scattered.ledger()), key=repr)
+
+
+def test_a_landing_rerun_replaces_its_own_output(spark, tiny):
+    area = LandingArea(spark, new_run_dir(spark, "landing-test"))
+    first = sorted(rows_of(land_tables(spark, tiny, ("receipt_footers",), area)), key=repr)
+    first_version = area.current("receipt_footers")
+    second = sorted(rows_of(land_tables(spark, tiny, ("receipt_footers",), area)), key=repr)
+    assert area.current("receipt_footers") != first_version
+    assert first == second
+    landed = area.landed("receipt_footers").count() + area.quarantine("receipt_footers").count()
+    assert landed == spark.read.parquet(f"{tiny}/receipt_footers.parquet").count()
