@@ -1,0 +1,40 @@
+"""The segmented ledger: a manifest decides which shop's rows each segment contributes."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from decimal import Decimal
+
+from cardmill import schemas
+from cardmill.session import new_run_dir
+from cardmill.sources.segments import SegmentedLedger, consolidate_if_scattered, replace_shops
+from tests.compare import rows_of
+
+T0 = datetime(2026, 6, 1)
+
+
+def ledger_rows(spark, rows):
+    return spark.createDataFrame([(c, Decimal(a), s, T0) for c, a, s in rows], schemas.LEDGER)
+
+
+def test_replaced_shops_read_only_from_their_new_segment(spark):
+    run = new_run_dir(spark, "segments-test")
+    seed_path = f"{run}/seed"
+    ledger_rows(spark, [("A", "1", 1), ("B", "2", 2), (None, "3", 3)]).write.parquet(seed_path)
+    segments = SegmentedLedger(spark, f"{run}/segments", seed_path)
+    manifest = segments.seed_manifest()
+    appended = segments.write_segment(ledger_rows(spark, [("A", "10", 1), ("C", "5", 4)]))
+    manifest = manifest.unionByName(segments.pairs(appended))
+    assert sorted(rows_of(segments.read(manifest)), key=repr) == sorted(rows_of(ledger_rows(
+        spark, [("A", "1", 1), ("B", "2", 2), (None, "3", 3), ("A", "10", 1), ("C", "5", 4)])), key=repr)
+
+    rewritten = segments.write_segment(ledger_rows(spark, [("A", "11", 1)]))
+    shop_one = spark.createDataFrame([(1,)], "shop_id int")
+    manifest = replace_shops(manifest, shop_one, segments.pairs(rewritten))
+    expected = sorted(rows_of(ledger_rows(spark, [("A", "11", 1), ("B", "2", 2), (None, "3", 3), ("C", "5", 4)])),
+                      key=repr)
+    assert sorted(rows_of(segments.read(manifest)), key=repr) == expected
+
+    merged = consolidate_if_scattered(segments, manifest, max_segments=1)
+    assert merged.select("segment").distinct().count() == 1
+    assert sorted(rows_of(segments.read(merged)), key=repr) == expected
