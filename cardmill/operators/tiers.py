@@ -12,14 +12,33 @@ from cardmill.functions import as_ntz
 from cardmill.schemas import BALANCE, TIER_COLUMNS
 
 
+def qualifying_balances(balances: DataFrame, as_of: datetime, threshold: int = rules.TIER_THRESHOLD,
+                        percent: int = rules.TIER_PERCENT) -> DataFrame:
+    """Cards of a (card_id, balance) table strictly above the threshold, stamped with
+    the award percent and time; a null card id never qualifies."""
+    return (balances.filter(F.col("card_id").isNotNull() & (F.col("balance") > F.lit(threshold).cast(BALANCE)))
+            .select("card_id", F.lit(percent).cast("int").alias("percent"), as_ntz(as_of).alias("updated_at")))
+
+
 def qualifying_cards(ledger: DataFrame, as_of: datetime, threshold: int = rules.TIER_THRESHOLD,
                      percent: int = rules.TIER_PERCENT) -> DataFrame:
     """Cards whose lifetime balance over all shops is strictly above the threshold,
     stamped with the award percent and time."""
     balances = (ledger.filter(F.col("card_id").isNotNull())
                 .groupBy("card_id").agg(F.sum("amount").cast(BALANCE).alias("balance")))
-    return (balances.filter(F.col("balance") > F.lit(threshold).cast(BALANCE))
-            .select("card_id", F.lit(percent).cast("int").alias("percent"), as_ntz(as_of).alias("updated_at")))
+    return qualifying_balances(balances, as_of, threshold, percent)
+
+
+def moved_balances(balances: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """A (card_id, balance) table moved by ledger entries added and removed.
+
+    Adding the changes to the previous balances costs a pass over the cards, not
+    over the whole ledger; compaction needs no change, as it keeps every balance.
+    """
+    changes = (balances.select("card_id", F.col("balance").alias("amount"))
+               .unionByName(added.select("card_id", "amount"))
+               .unionByName(removed.select("card_id", (-F.col("amount")).alias("amount"))))
+    return changes.groupBy("card_id").agg(F.sum("amount").cast(BALANCE).alias("balance"))
 
 
 def upsert_tiers(tiers: DataFrame, awarded: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ Steps, for shops with status > 0 and an extractor (source type 1 or 2):
 3. On that registry, shops due for compaction have their entries up to
    last_sync summed per card and stamped last_sync, which becomes both
    watermarks.
-4. Tiers are awarded from the complete new ledger.
+4. Tiers are awarded from the complete new ledger's balances. The cycle keeps a
+   balance per card next to the ledger and moves it by the new entries and the
+   entries that full extracts replaced, so it never re-aggregates the ledger.
 """
 
 from __future__ import annotations
@@ -28,15 +30,17 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardmill import rules
 from cardmill.operators.cheques import CHEQUE_ROWS_SQL
 from cardmill.operators.compaction import compact_entries, compaction_targets, mark_compacted
 from cardmill.operators.extracts import FULL, apply_extract_outcomes, extract_entries, extract_plan
-from cardmill.operators.ledger import shop_card_balances
+from cardmill.operators.ledger import card_balances, shop_card_balances
 from cardmill.operators.receipts import RECEIPT_ROWS_SQL
-from cardmill.operators.tiers import tier_award
+from cardmill.operators.tiers import moved_balances, qualifying_balances, upsert_tiers
 from cardmill.plans.maintenance import RunHalted
+from cardmill.schemas import BALANCE
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
 from cardmill.sources.segments import MAX_SEGMENTS, SegmentedLedger, consolidate_if_scattered, replace_shops
@@ -45,6 +49,8 @@ from cardmill.sources.tables import read_cheque_tables, read_path, read_receipt_
 
 AS_OF = rules.DEFAULT_AS_OF
 STATE_TABLES = ("ledger", "shops", "tiers")
+BALANCES = T.StructType([T.StructField("card_id", T.StringType(), True),
+                         T.StructField("balance", BALANCE, True)])
 
 
 class SyncState:
@@ -67,7 +73,8 @@ class SyncState:
         if not records:
             return dict(self.seed)
         folder = records[-1][1]
-        return {"ledger": f"{folder}/manifest", "shops": f"{folder}/shops", "tiers": f"{folder}/tiers"}
+        return {"ledger": f"{folder}/manifest", "shops": f"{folder}/shops", "tiers": f"{folder}/tiers",
+                "balances": f"{folder}/balances"}
 
     def begin(self, as_of: datetime) -> str:
         return self.log.new_path(f"cycle-{as_of:%Y%m%dT%H%M%S}")
@@ -90,6 +97,13 @@ class SyncState:
     def tiers(self, paths: dict[str, str] | None = None) -> DataFrame:
         return read_path(self.spark, (paths or self.current())["tiers"], "tiers")
 
+    def balances(self, paths: dict[str, str] | None = None) -> DataFrame:
+        """Balance per card of the committed ledger; from the seed ledger before the first commit."""
+        paths = paths or self.current()
+        if "balances" not in paths:
+            return card_balances(self.ledger(paths))
+        return self.spark.read.schema(BALANCES).parquet(paths["balances"])
+
 
 def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime,
                    halt_after: str | None = None, max_segments: int = MAX_SEGMENTS) -> str:
@@ -131,6 +145,10 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
     entry_pairs = counts.select("shop_id", F.lit(entries_segment).alias("segment"))
     extracted_manifest = keep(replace_shops(manifest, replaced, entry_pairs))
 
+    # Balances move by the new entries and by the old entries the full extracts replace.
+    removed = state.segments.read(manifest.join(replaced, "shop_id", "left_semi"))
+    balances = moved_balances(state.balances(paths), entries, removed)
+
     # 2. Registry after the extracts; 3. compaction on that registry rewrites only the
     #    compacted shops' entries, into one more segment.
     extracted = keep(apply_extract_outcomes(shops, plan, counts, as_of))
@@ -144,14 +162,15 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
 
     written["ledger"] = f"{out}/manifest"
     new_manifest.coalesce(1).write.mode("errorifexists").parquet(written["ledger"])
+    balances.write.mode("errorifexists").parquet(f"{out}/balances")
     halt("ledger")
     written["shops"] = f"{out}/shops"
     mark_compacted(extracted, targets).coalesce(1).write.mode("errorifexists").parquet(written["shops"])
     halt("shops")
-    # 4. Tiers from the complete new ledger, as written.
+    # 4. Tiers from the complete new ledger's balances, as written.
     written["tiers"] = f"{out}/tiers"
-    new_ledger = state.segments.read(new_manifest)
-    tier_award(new_ledger, tiers, as_of).write.mode("errorifexists").parquet(written["tiers"])
+    awarded = qualifying_balances(spark.read.schema(BALANCES).parquet(f"{out}/balances"), as_of)
+    upsert_tiers(tiers, awarded).write.mode("errorifexists").parquet(written["tiers"])
     halt("tiers")
     state.commit(as_of, out)
     for df in small:

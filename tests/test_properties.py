@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardmill.operators.compaction import compact_ledger
-from cardmill.operators.ledger import shop_card_balances
+from cardmill.operators.ledger import card_balances, shop_card_balances
 from cardmill.operators.receipts import receipt_totals_delta, receipt_totals_full
 from cardmill.operators.registry import for_shops
 from cardmill.plans.cycle import SyncState, run_sync_cycle
@@ -68,3 +68,14 @@ def test_repeating_a_cycle_with_the_same_as_of_changes_no_balance(spark, tiny):
     run_sync_cycle(spark, state, tiny, AS_OF)
     assert balances(state.ledger()) == first
     assert sorted(rows_of(state.ledger()), key=repr) == first_rows
+
+
+def test_kept_balances_equal_the_ledger_after_several_cycles(spark, odd):
+    state = SyncState(spark, new_run_dir(spark, "balances-cycles"), odd)
+    for day in (1, 15, 30):
+        run_sync_cycle(spark, state, odd, datetime(2026, 6, day))
+    kept = dict(rows_of(state.balances()))
+    summed = dict(rows_of(card_balances(state.ledger())))
+    # A card whose entries were all replaced stays in the kept table at zero.
+    cards = kept.keys() | summed.keys()
+    assert {c: kept.get(c, 0) for c in cards} == {c: summed.get(c, 0) for c in cards}
