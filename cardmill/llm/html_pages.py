@@ -7,6 +7,7 @@ sentences. Elements name their state in data-state; children inherit it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from random import Random
 
@@ -89,6 +90,8 @@ class Writer:
         names = self.names(MAIN_NAMES)
         title = f"<h1>{self.phrase(1, 10)}</h1>"
         body = [self.random.choice((title, title, f"<header>{title}</header>", ""))] + [self.paragraph() for _ in range(self.random.randint(1, 14))]
+        if self.random.random() < 0.2:  # no element of its own around the main text
+            return "".join(re.sub(r"^<(\w+)", r'<\1 data-state="main"', part) for part in body)
         for _ in range(self.random.choice((0, 0, 0, 1, 2))):
             body.insert(self.random.randint(1, len(body)), self.other())
         return f'<{tag} data-state="main"{names}>{"".join(body)}</{tag}>'
