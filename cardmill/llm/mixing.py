@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmill.llm.tables import read_table
+from cardmill.llm.tables import kept, read_table
+from cardmill.operators.registry import bounded_broadcast
 
 #: Without target weights, a source counts by this power of its rows: large ones lose share to small ones.
 SMOOTHING = 0.7
@@ -73,6 +74,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0,
     """
     key, rate, copy, place = "_mix_source", "_mix_rate", "_mix_copy", "_mix_place"
     rates = repetition_rates(docs, weights, size).select(F.col("source_key").alias(key), F.col("rate").alias(rate))
+    # Unless there are very many sources, documents need not be dealt out by source.
+    rates = bounded_broadcast(kept(rates))
     drawn = poisson(F.col(rate), F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce(F.substring("text", 1, 64), F.lit("")))
     copies = (docs.withColumn(key, F.to_json(F.struct("source"))).join(rates, key)
               .withColumn(copy, drawn).where(F.col(copy) > 0)
