@@ -24,6 +24,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 VARIANTS = 2
-LONGEST_KEPT, MOST_KEPT = 48, 1 << 20
+LONGEST_KEPT, MOST_KEPT = 48, 1 << 19  # characters, and words in a worker's memory (about 100 MB)
 M64 = (1 << 64) - 1
 
 
@@ -105,16 +106,22 @@ def encode_word(word: str, vocabulary: Vocabulary, dropout: float, seed: int) ->
 
 
 class WordPieces(dict):
-    """Words met so far with the bytes of their int32 ids; forgets all when full."""
+    """Words met lately with the bytes of their int32 ids.
+
+    When half of the room is taken, these words become the older half, and those not met
+    again by the next time are forgotten.
+    """
 
     def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int):
         super().__init__()
         self.settings = vocabulary, dropout, seed
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", encode_word(word, *self.settings)).tobytes()
+        ids = self.older.get(word) or array("i", encode_word(word, *self.settings)).tobytes()
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= MOST_KEPT // VARIANTS:
+            if len(self) >= MOST_KEPT // VARIANTS // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -175,10 +182,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.drop("decoded").mapInArrow(lambda batches: _decode(batches, vocabulary), schema)
 
 
+def _encode_and_compare(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dropout: float, seed: int) -> Iterator[pa.RecordBatch]:
+    for batch in _decode(_encode(batches, vocabulary, dropout, seed), vocabulary):
+        lossless = pc.equal(batch["decoded"], pc.fill_null(batch["text"], ""))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["tokens"], lossless], names=["doc_id", "tokens", "lossless"])
+
+
 def token_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
-    """Encode, decode again and compare: doc_id, tokens, n_tokens, lossless."""
-    return decode(encode(docs, vocabulary, dropout, seed), vocabulary).select(
-        "doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    """Encode, decode again and compare: doc_id, tokens, n_tokens, lossless. Rows are treated as by encode."""
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _encode_and_compare(batches, vocabulary, dropout, seed), "doc_id long, tokens array<int>, lossless boolean"
+    ).select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), "lossless")
 
 
 def default_vocabulary() -> Vocabulary:

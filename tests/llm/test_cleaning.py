@@ -258,6 +258,8 @@ def test_decoding_returns_the_text(spark, vocabulary):
     for dropout in (0.0, 0.3, 1.0):
         found = pieces.token_documents(docs, vocabulary, dropout, seed=3).collect()
         assert len(found) == len(TEXTS) + 2 and all(r["lossless"] for r in found)
+        decoded = pieces.decode(pieces.encode(docs, vocabulary, dropout, seed=3), vocabulary).collect()
+        assert {r["doc_id"]: r["decoded"] for r in decoded} == dict(enumerate([*TEXTS, "", ""]))
 
 
 def test_without_dropout_pieces_equal_the_librarys(vocabulary):
