@@ -40,11 +40,12 @@ def join_cheques(tables: ChequeTables) -> DataFrame:
 
 def discounted_line_values(tables: ChequeTables, cheques: DataFrame | None = None) -> DataFrame:
     """One row per (line, discount row) whose cheque exists: shop_id, cheque_id, card_ref,
-    operated_at, value. `cheques` may be a time-filtered subset of the cheque table."""
+    operated_at, value. `cheques` may be a time-filtered subset of the cheque table; the
+    joins start from it, so lines outside the window are dropped before they meet discounts."""
     cheques = tables.cheques if cheques is None else cheques
-    return (line_amounts(tables.lines)
+    return (cheques.select("shop_id", "cheque_id", "operated_at")
+            .join(line_amounts(tables.lines), ["shop_id", "cheque_id"])
             .join(tables.line_discounts.select("shop_id", "line_id", "card_ref"), ["shop_id", "line_id"])
-            .join(cheques.select("shop_id", "cheque_id", "operated_at"), ["shop_id", "cheque_id"])
             .select("shop_id", "cheque_id", "card_ref", "operated_at", F.col("line_value").alias("value")))
 
 

@@ -25,10 +25,13 @@ SIGNED_COLUMNS = ["shop_id", "till_id", "receipt_id", "card_id", "receipt_type",
 
 
 def join_receipts(tables: ReceiptTables) -> DataFrame:
-    """Header, subtotal, footer and each discount row of a receipt; incomplete receipts drop out."""
-    return (tables.headers.select(*RECEIPT_KEY, "receipt_type")
+    """Header, subtotal, footer and each discount row of a receipt; incomplete receipts drop out.
+
+    The joins start from the footers, which callers cut to a time window.
+    """
+    return (tables.footers.select(*RECEIPT_KEY, "result", "closed_at")
+            .join(tables.headers.select(*RECEIPT_KEY, "receipt_type"), RECEIPT_KEY)
             .join(tables.subtotals.select(*RECEIPT_KEY, "amount"), RECEIPT_KEY)
-            .join(tables.footers.select(*RECEIPT_KEY, "result", "closed_at"), RECEIPT_KEY)
             .join(tables.discounts.select(*RECEIPT_KEY, "card_id", "deleted"), RECEIPT_KEY)
             .select(*JOINED_COLUMNS))
 
@@ -69,7 +72,8 @@ def receipt_totals_full(tables: ReceiptTables, until_ts: datetime | None = None)
 def receipt_totals_delta(tables: ReceiptTables, shops: DataFrame, as_of: datetime,
                          closed: str = "both") -> DataFrame:
     """Net spend per shop and card for receipts closed inside the shop's sync window."""
-    return totals_per_card(in_sync_window(receipt_rows(tables), "closed_at", shops, as_of, closed))
+    footers = in_sync_window(tables.footers, "closed_at", shops, as_of, closed).select(*tables.footers.columns)
+    return totals_per_card(receipt_rows(tables._replace(footers=footers)))
 
 
 # The same results stated in SQL for DuckDB over the raw tables, one constant per result.

@@ -51,13 +51,13 @@ def for_shops(df: DataFrame, shop_ids: DataFrame) -> DataFrame:
 def delta_due(as_of: datetime) -> F.Column:
     """A delta is due when last_sync is never or its age reaches the delta period."""
     return F.col("last_sync").isNull() | elapsed_at_least(
-        as_of, F.col("last_sync"), F.col("delta_every_hours") * SECONDS_PER_HOUR)
+        as_of, F.col("last_sync"), F.col("delta_every_hours").cast("long") * SECONDS_PER_HOUR)
 
 
 def compaction_due(as_of: datetime) -> F.Column:
     """Compaction is due when the snapshot is never or its age reaches the compaction period."""
     return F.col("last_total_sync").isNull() | elapsed_at_least(
-        as_of, F.col("last_total_sync"), F.col("compact_every_days") * SECONDS_PER_DAY)
+        as_of, F.col("last_total_sync"), F.col("compact_every_days").cast("long") * SECONDS_PER_DAY)
 
 
 def shop_freshness(shops: DataFrame, as_of: datetime) -> DataFrame:

@@ -26,29 +26,34 @@ Steps, for shops with status > 0 and an extractor (source type 1 or 2):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardmill import rules
+from cardmill.functions import as_ntz
 from cardmill.operators.cheques import CHEQUE_ROWS_SQL
-from cardmill.operators.compaction import compact_entries, compaction_targets, mark_compacted
+from cardmill.operators.compaction import compact_entries, compaction_targets
 from cardmill.operators.extracts import FULL, apply_extract_outcomes, extract_entries, extract_plan
 from cardmill.operators.ledger import card_balances, shop_card_balances
 from cardmill.operators.receipts import RECEIPT_ROWS_SQL
+from cardmill.operators.registry import apply_sync_outcomes, shops_in_play
 from cardmill.operators.tiers import moved_balances, qualifying_balances, upsert_tiers
 from cardmill.plans.maintenance import RunHalted
-from cardmill.schemas import BALANCE
+from cardmill.schemas import BALANCE, SYNC_OUTCOMES
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
-from cardmill.sources.segments import MAX_SEGMENTS, SegmentedLedger, consolidate_if_scattered, replace_shops
+from cardmill.sources.segments import SegmentedLedger, replace_shops
 from cardmill.sources.store import CommitLog
-from cardmill.sources.tables import read_cheque_tables, read_path, read_receipt_tables, table_path
+from cardmill.sources.tables import read_cheque_tables, read_path, read_receipt_tables, read_table, table_path
 
 AS_OF = rules.DEFAULT_AS_OF
 STATE_TABLES = ("ledger", "shops", "tiers")
+FAULT_STEPS = ("probe", "extract", "compaction")
 BALANCES = T.StructType([T.StructField("card_id", T.StringType(), True),
                          T.StructField("balance", BALANCE, True)])
 
@@ -69,12 +74,11 @@ class SyncState:
         self.segments = SegmentedLedger(spark, f"{root}/segments", self.seed["ledger"])
 
     def current(self) -> dict[str, str]:
-        records = self.log.records()
-        if not records:
+        folder = self.log.latest()[1]
+        if folder is None:
             return dict(self.seed)
-        folder = records[-1][1]
         return {"ledger": f"{folder}/manifest", "shops": f"{folder}/shops", "tiers": f"{folder}/tiers",
-                "balances": f"{folder}/balances"}
+                "balances": f"{folder}/balances", "outcomes": f"{folder}/outcomes"}
 
     def begin(self, as_of: datetime) -> str:
         return self.log.new_path(f"cycle-{as_of:%Y%m%dT%H%M%S}")
@@ -97,6 +101,13 @@ class SyncState:
     def tiers(self, paths: dict[str, str] | None = None) -> DataFrame:
         return read_path(self.spark, (paths or self.current())["tiers"], "tiers")
 
+    def outcomes(self, paths: dict[str, str] | None = None) -> DataFrame:
+        """What the last committed cycle did or failed to do for each shop; none before it."""
+        paths = paths or self.current()
+        if "outcomes" not in paths:
+            return self.spark.createDataFrame([], SYNC_OUTCOMES)
+        return read_path(self.spark, paths["outcomes"], "sync_outcomes")
+
     def balances(self, paths: dict[str, str] | None = None) -> DataFrame:
         """Balance per card of the committed ledger; from the seed ledger before the first commit."""
         paths = paths or self.current()
@@ -106,23 +117,33 @@ class SyncState:
 
 
 def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime,
-                   halt_after: str | None = None, max_segments: int = MAX_SEGMENTS) -> str:
+                   halt_after: str | None = None, faults: DataFrame | None = None) -> str:
     """Run one cycle from the committed state and commit its result; returns its folder.
 
+    `faults` (shop_id, step) names shops that cannot be reached ('probe') or whose extract
+    or compaction fails; the others complete, and every shop's outcomes are logged.
     `halt_after` ('ledger', 'shops' or 'tiers') stops the run right after that
-    write, before the commit, as a lost driver would. A ledger spread over more
-    than `max_segments` segments is consolidated into one.
+    write, before the commit, as a lost driver would.
     """
-    paths = state.current()
-    tiers = state.tiers(paths)
     # Registry-sized tables are small by construction; cached, their size checks and
-    # broadcasts below do not re-read their inputs.
+    # broadcasts do not re-read their inputs.
     small: list[DataFrame] = []
 
     def keep(df: DataFrame) -> DataFrame:
         small.append(df.cache())
         return small[-1]
 
+    try:
+        return _run_cycle(spark, state, sources_dir, as_of, halt_after, faults, keep)
+    finally:
+        for df in small:
+            df.unpersist()
+
+
+def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime, halt_after: str | None,
+               faults: DataFrame | None, keep: Callable[[DataFrame], DataFrame]) -> str:
+    paths = state.current()
+    tiers = state.tiers(paths)
     shops = keep(state.shops(paths))
     manifest = keep(state.manifest(paths))
     out = state.begin(as_of)
@@ -132,9 +153,22 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         if halt_after == step:
             raise RunHalted(step, written)
 
+    def faulty(step: str) -> DataFrame:
+        if faults is None:
+            return shops.select("shop_id").limit(0)
+        return keep(faults.filter(F.col("step") == step).select("shop_id").distinct())
+
+    def logged(shop_ids: DataFrame, event: str | Column, at: Column | None = None) -> DataFrame:
+        return shop_ids.select("shop_id", (F.lit(event) if isinstance(event, str) else event).alias("event"),
+                               (as_ntz(as_of) if at is None else at).alias("at"))
+
+    unreachable, extract_fails, compaction_fails = (faulty(step) for step in FAULT_STEPS)
+    in_play = shops_in_play(shops).select("shop_id")
+
     # 1. The extract batch becomes a segment of its own; full extracts replace their
     #    shops' pairings, deltas add one.
-    plan = keep(extract_plan(shops, as_of))
+    due = keep(extract_plan(shops, as_of).join(unreachable, "shop_id", "left_anti"))
+    plan = keep(due.join(extract_fails, "shop_id", "left_anti"))
     entries_segment = state.segments.write_segment(
         extract_entries(read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
                         plan, as_of, closed="right", bound_full=True, truncate_deltas=True))
@@ -146,26 +180,38 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
     extracted_manifest = keep(replace_shops(manifest, replaced, entry_pairs))
 
     # Balances move by the new entries and by the old entries the full extracts replace.
-    removed = state.segments.read(manifest.join(replaced, "shop_id", "left_semi"))
+    removed = state.segments.read_shops(manifest, replaced)
     balances = moved_balances(state.balances(paths), entries, removed)
 
     # 2. Registry after the extracts; 3. compaction on that registry rewrites only the
     #    compacted shops' entries, into one more segment.
     extracted = keep(apply_extract_outcomes(shops, plan, counts, as_of))
-    targets = keep(compaction_targets(extracted, as_of, offset_seconds=0))
+    failed = due.join(extract_fails, "shop_id", "left_semi").select("shop_id")
+    to_compact = keep(compaction_targets(extracted, as_of, offset_seconds=0)
+                      .join(unreachable, "shop_id", "left_anti").join(failed, "shop_id", "left_anti"))
+    targets = keep(to_compact.join(compaction_fails, "shop_id", "left_anti"))
     new_manifest = extracted_manifest
-    if targets.count() > 0:
-        due = state.segments.read(extracted_manifest.join(targets.select("shop_id"), "shop_id", "left_semi"))
-        compacted_segment = state.segments.write_segment(compact_entries(due, targets))
+    if not targets.isEmpty():
+        compacted = state.segments.read_shops(extracted_manifest, targets)
+        compacted_segment = state.segments.write_segment(compact_entries(compacted, targets))
         new_manifest = replace_shops(extracted_manifest, targets, state.segments.pairs(compacted_segment))
-    new_manifest = keep(consolidate_if_scattered(state.segments, keep(new_manifest), max_segments))
+
+    wrote = F.when(F.coalesce("rows", F.lit(0)) == 0, "no_rows").when(F.col("step") == FULL, "full_written").otherwise("delta_written")
+    busy = due.select("shop_id").unionAll(to_compact.select("shop_id")).unionAll(unreachable)
+    outcomes = keep(reduce(DataFrame.unionAll, (
+        logged(in_play.join(unreachable, "shop_id", "left_semi"), "unreachable"),
+        logged(failed.unionAll(to_compact.join(compaction_fails, "shop_id", "left_semi").select("shop_id")), "step_failed"),
+        logged(plan.join(counts, "shop_id", "left"), wrote),
+        logged(targets, "compacted", F.col("stamp")),
+        logged(in_play.join(busy, "shop_id", "left_anti"), "nothing_due"))))
 
     written["ledger"] = f"{out}/manifest"
     new_manifest.coalesce(1).write.mode("errorifexists").parquet(written["ledger"])
     balances.write.mode("errorifexists").parquet(f"{out}/balances")
+    outcomes.coalesce(1).write.mode("errorifexists").parquet(f"{out}/outcomes")
     halt("ledger")
     written["shops"] = f"{out}/shops"
-    mark_compacted(extracted, targets).coalesce(1).write.mode("errorifexists").parquet(written["shops"])
+    apply_sync_outcomes(shops, outcomes).coalesce(1).write.mode("errorifexists").parquet(written["shops"])
     halt("shops")
     # 4. Tiers from the complete new ledger's balances, as written.
     written["tiers"] = f"{out}/tiers"
@@ -173,17 +219,34 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
     upsert_tiers(tiers, awarded).write.mode("errorifexists").parquet(written["tiers"])
     halt("tiers")
     state.commit(as_of, out)
-    for df in small:
-        df.unpersist()
     return out
 
 
-def _one_cycle(spark: SparkSession, tables_dir: str, as_of: datetime) -> SyncState:
+def consolidate_ledger(state: SyncState, as_of: datetime) -> str:
+    """Rewrite the committed ledger as a single segment and commit it with the unchanged
+    registry, tiers, balances and outcomes. A maintenance job of its own: cycles only add
+    segments, and reading slows down as these collect superseded rows."""
+    paths, out = state.current(), state.begin(as_of)
+    state.segments.consolidate(state.manifest(paths)).coalesce(1).write.mode("errorifexists").parquet(f"{out}/manifest")
+    state.shops(paths).coalesce(1).write.mode("errorifexists").parquet(f"{out}/shops")
+    state.tiers(paths).write.mode("errorifexists").parquet(f"{out}/tiers")
+    state.balances(paths).write.mode("errorifexists").parquet(f"{out}/balances")
+    state.outcomes(paths).coalesce(1).write.mode("errorifexists").parquet(f"{out}/outcomes")
+    state.commit(as_of, out)
+    return out
+
+
+def _one_cycle(spark: SparkSession, tables_dir: str, as_of: datetime, faults: DataFrame | None = None) -> SyncState:
     state = SyncState(spark, new_run_dir(spark, "sync"), tables_dir)
-    run_sync_cycle(spark, state, tables_dir, as_of)
+    run_sync_cycle(spark, state, tables_dir, as_of, faults=faults)
     return state
 
 
+def sync_cycle_outcomes(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The outcome log of one sync cycle in which the shops in cycle_faults fail."""
+    return _one_cycle(spark, tables_dir, as_of, read_table(spark, tables_dir, "cycle_faults")).outcomes()
+
+
 def sync_cycle_ledger(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ledger after one sync cycle over all shops."""
     return _one_cycle(spark, tables_dir, as_of).ledger()

@@ -65,9 +65,7 @@ def run_dump(spark: SparkSession, tables_dir: str, layout: int, step: str, as_of
 
 def _dump(spark: SparkSession, tables_dir: str, layout: int, step: str, as_of: datetime) -> DataFrame:
     run_dir = new_run_dir(spark, f"{rules.LAYOUT_NAMES[layout]}-{step}-dump")
-    written = run_dump(spark, tables_dir, layout, step, as_of, run_dir)
-    run_dump(spark, tables_dir, layout, step, as_of, run_dir)  # a retry must add nothing
-    return written
+    return run_dump(spark, tables_dir, layout, step, as_of, run_dir)
 
 
 def receipt_full_dump(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -127,12 +125,15 @@ def rebuild_ledger(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
 
 
 def ledger_vs_full_extract(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Per shop and card: ledger balance, freshly extracted total, and their difference."""
+    """Per shop and card: ledger balance, freshly extracted total, and their difference.
+
+    A side counts 0 where it has no rows, and also where all its amounts are null.
+    """
     zero = F.lit(0).cast(BALANCE)
     ledger = shop_card_balances(read_table(spark, tables_dir, "ledger")).select(
-        "shop_id", "card_id", F.col("balance").alias("ledger_amount"), zero.alias("source_amount"))
+        "shop_id", "card_id", F.coalesce("balance", zero).alias("ledger_amount"), zero.alias("source_amount"))
     source = shop_card_balances(rebuild_entries(spark, tables_dir, as_of)).select(
-        "shop_id", "card_id", zero.alias("ledger_amount"), F.col("balance").alias("source_amount"))
+        "shop_id", "card_id", zero.alias("ledger_amount"), F.coalesce("balance", zero).alias("source_amount"))
     # A union and one aggregation instead of a full outer join: null card ids group together.
     both = ledger.unionByName(source).groupBy("shop_id", "card_id").agg(
         F.sum("ledger_amount").cast(BALANCE).alias("ledger_amount"),
@@ -215,8 +216,8 @@ GROUP BY c.shop_id, c.percent, c.card_id
 
 LEDGER_VS_FULL_EXTRACT_SQL = f"""
 WITH u AS (
-  SELECT shop_id, card_id, amount AS l, 0 AS s FROM ledger
-  UNION ALL SELECT shop_id, card_id, 0, amount FROM ({REBUILD_LEDGER_SQL}) r
+  SELECT shop_id, card_id, COALESCE(amount, 0) AS l, 0 AS s FROM ledger
+  UNION ALL SELECT shop_id, card_id, 0, COALESCE(amount, 0) FROM ({REBUILD_LEDGER_SQL}) r
 )
 SELECT shop_id, card_id, CAST(SUM(l) AS DECIMAL(38, 5)) AS ledger_amount,
        CAST(SUM(s) AS DECIMAL(38, 5)) AS source_amount, CAST(SUM(l) - SUM(s) AS DECIMAL(38, 5)) AS difference

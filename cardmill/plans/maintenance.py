@@ -46,10 +46,10 @@ def run_compaction(spark: SparkSession, segments: SegmentedLedger, manifest: Dat
     written. `halt_after='ledger'` stops between the two writes.
     """
     shops = read_shops(spark, shops_path)
-    targets = compaction_targets(shops, as_of, offset_seconds).cache()
+    targets = compaction_targets(shops, as_of, offset_seconds)
     new_manifest = manifest
-    if targets.count() > 0:
-        due = segments.read(manifest.join(targets.select("shop_id"), "shop_id", "left_semi"))
+    if not targets.isEmpty():
+        due = segments.read_shops(manifest, targets)
         compacted = segments.write_segment(compact_entries(due, targets))
         new_manifest = replace_shops(manifest, targets, segments.pairs(compacted))
     written = {"ledger": f"{out_dir}/manifest"}
@@ -58,7 +58,6 @@ def run_compaction(spark: SparkSession, segments: SegmentedLedger, manifest: Dat
         raise RunHalted("ledger", written)
     written["shops"] = f"{out_dir}/shops"
     mark_compacted(shops, targets).coalesce(1).write.mode("errorifexists").parquet(written["shops"])
-    targets.unpersist()
     return written
 
 

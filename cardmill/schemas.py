@@ -52,6 +52,11 @@ LEDGER = _struct(("card_id", STR), ("amount", LEDGER_AMOUNT), ("shop_id", INT),
 TIERS = _struct(("card_id", STR), ("percent", INT), ("updated_at", TS))
 SYNC_OUTCOMES = _struct(("shop_id", INT), ("event", STR), ("at", TS))
 
+CYCLE_FAULTS = _struct(("shop_id", INT), ("step", STR))
+RECEIPT_ARRIVALS = _struct(("shop_id", INT), ("till_id", INT), ("receipt_id", LONG), ("arrived_at", TS))
+CHEQUE_ARRIVALS = _struct(("shop_id", INT), ("cheque_id", LONG), ("arrived_at", TS))
+EXTRACT_RUNS = _struct(("shop_id", INT), ("kind", STR), ("ran_at", TS))
+
 TABLES: dict[str, T.StructType] = {
     "shops": SHOPS,
     "receipt_headers": RECEIPT_HEADERS,
@@ -65,6 +70,10 @@ TABLES: dict[str, T.StructType] = {
     "ledger": LEDGER,
     "tiers": TIERS,
     "sync_outcomes": SYNC_OUTCOMES,
+    "cycle_faults": CYCLE_FAULTS,
+    "receipt_arrivals": RECEIPT_ARRIVALS,
+    "cheque_arrivals": CHEQUE_ARRIVALS,
+    "extract_runs": EXTRACT_RUNS,
 }
 
 RECEIPT_TABLES = ("receipt_headers", "receipt_subtotals", "receipt_footers", "receipt_discounts")

@@ -22,6 +22,7 @@ from cardmill.sources.tables import read_table
 
 LANDED = "landed"
 REJECTED = "rejected"
+SALTS = 8
 
 # Closing tables are sorted by time inside each shop folder, so that the time
 # bounds of sync windows skip row groups; the others by their key.
@@ -34,11 +35,15 @@ def key_missing(table: str) -> F.Column:
 
 
 def land_table(df: DataFrame, table: str, path: str) -> None:
-    """Write one table split by outcome and shop in a single pass."""
+    """Write one table split by outcome and shop in a single pass.
+
+    Rows are dealt out by a hash of the shop and a few bits of their key, so the source is
+    read once and a hot shop is still spread over SALTS tasks.
+    """
     outcome = F.when(key_missing(table), F.lit(REJECTED)).otherwise(F.lit(LANDED))
     keys = list(SORT_ORDER.get(table, [c for c in KEY_COLUMNS[table] if c != "shop_id"]))
     (df.withColumn("outcome", outcome)
-       .repartitionByRange("outcome", "shop_id", *keys)
+       .repartition("outcome", "shop_id", F.pmod(F.xxhash64(*KEY_COLUMNS[table]), F.lit(SALTS)))
        .sortWithinPartitions("outcome", "shop_id", *keys)
        .write.mode("errorifexists").partitionBy("outcome", "shop_id").parquet(path))
 
@@ -61,10 +66,10 @@ class LandingArea:
         return path
 
     def current(self, table: str) -> str:
-        records = self._log(table).records()
-        if not records:
+        path = self._log(table).latest()[1]
+        if path is None:
             raise FileNotFoundError(f"{table} has not been landed below {self.root}")
-        return records[-1][1]
+        return path
 
     def _read(self, table: str) -> DataFrame:
         schema = TABLES[table]

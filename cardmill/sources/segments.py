@@ -28,8 +28,8 @@ MANIFEST = T.StructType([T.StructField("shop_id", T.IntegerType(), True),
                          T.StructField("segment", T.StringType(), False)])
 # A manifest pairs registry shops with segments; it is broadcast below this many rows.
 MAX_BROADCAST_PAIRS = 2_000_000
-# Beyond this many segments a version is consolidated into a single fresh segment.
-MAX_SEGMENTS = 64
+# More shops than this are selected by the manifest alone.
+MAX_LISTED_SHOPS = 1000
 
 
 class SegmentedLedger:
@@ -64,6 +64,21 @@ class SegmentedLedger:
         """Every row of one segment."""
         return self.spark.read.schema(LEDGER).parquet(self._path(name)).select(*LEDGER_COLUMNS)
 
+    def consolidate(self, manifest: DataFrame) -> DataFrame:
+        """The manifest of one fresh segment holding exactly the rows that `manifest` names.
+
+        Superseded rows in old segments are read and dropped on every scan; a full pass now
+        and then, at a time of the operator's choosing, ends that.
+        """
+        return self.pairs(self.write_segment(self.read(manifest)))
+
+    def read_shops(self, manifest: DataFrame, shop_ids: DataFrame) -> DataFrame:
+        """The rows of a few shops. Their ids become a literal filter, so that the scan skips
+        the files and row groups of other shops; segments are sorted by shop."""
+        ids = [r["shop_id"] for r in shop_ids.select("shop_id").distinct().limit(MAX_LISTED_SHOPS + 1).collect()]
+        rows = self.read(manifest.join(shop_ids.select("shop_id"), "shop_id", "left_semi"))
+        return rows.filter(F.col("shop_id").isin(ids)) if len(ids) <= MAX_LISTED_SHOPS else rows
+
     def read(self, manifest: DataFrame) -> DataFrame:
         """The ledger rows a manifest names.
 
@@ -82,19 +97,6 @@ class SegmentedLedger:
         return rows.join(side, ["shop_id", "segment"], "left_semi").select(*LEDGER_COLUMNS)
 
 
-def consolidate_if_scattered(ledger: SegmentedLedger, manifest: DataFrame,
-                             max_segments: int = MAX_SEGMENTS) -> DataFrame:
-    """The manifest itself, or - once it names more than `max_segments` segments - the
-    manifest of one fresh segment holding exactly its live rows.
-
-    Superseded rows in old segments are read and dropped on every scan; rewriting
-    the live rows now and then bounds that waste, at the cost of one full pass.
-    """
-    if manifest.select("segment").distinct().count() <= max_segments:
-        return manifest
-    return ledger.pairs(ledger.write_segment(ledger.read(manifest)))
-
-
 def replace_shops(manifest: DataFrame, shop_ids: DataFrame, added: DataFrame) -> DataFrame:
     """Manifest with the given shops' pairings dropped, then the pairings of `added` appended."""
     kept = manifest.join(shop_ids.select("shop_id"), "shop_id", "left_anti").select("shop_id", "segment")

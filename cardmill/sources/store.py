@@ -21,18 +21,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardmill.schemas import TABLES
 
 COMMITS = T.StructType([
+    T.StructField("version", T.LongType(), False),
     T.StructField("key", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampNTZType(), False),
 ])
 
 
@@ -52,42 +52,49 @@ def write_clustered(df: DataFrame, path: str, order: tuple[str, ...] = ()) -> No
     df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
 
 
-def write_by_shop(df: DataFrame, path: str, order: tuple[str, ...] = ()) -> None:
-    """Write a table partitioned into one folder per shop, for readers that prune by folder.
+class CommitLog:
+    """Append-only log of commits: (version, key, folder), one small file per commit.
 
-    Range partitioning on (shop_id, *order) first keeps the file count near
-    tasks + shops instead of tasks x shops, and balances hot shops over tasks.
+    Versions count up from 1, so their order does not depend on any clock. Each key has a
+    folder of its own in the log: looking one up does not read the others.
     """
-    cols = ("shop_id", *order)
-    (df.repartitionByRange(*cols)
-       .sortWithinPartitions(*cols)
-       .write.mode("errorifexists").partitionBy("shop_id").parquet(path))
-
-
-class CommitLog:
-    """Append-only log of commits: (key, folder, time), one small file per commit."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
 
-    def records(self) -> list[tuple[str, str]]:
-        """(key, path) of every commit, oldest first; none before the first commit."""
+    def _read(self, keys: str) -> DataFrame | None:
+        """The log of the keys that a pattern matches; None before their first commit."""
         try:
-            rows = (self.spark.read.schema(COMMITS).parquet(f"{self.log_path}/*")
-                    .orderBy("committed_at", "key").collect())
+            return self.spark.read.schema(COMMITS).parquet(f"{self.log_path}/{keys}/*")
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":
-                return []
+                return None
             raise
-        return [(r["key"], r["path"]) for r in rows]
 
-    def commit(self, key: str, path: str) -> None:
-        """Record a commit in a folder of its own, so concurrent writers never share one."""
-        row = [(key, path, datetime.now())]
-        record = f"{self.log_path}/{datetime.now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame(row, COMMITS).coalesce(1).write.mode("errorifexists").parquet(record)
+    def records(self) -> list[tuple[str, str]]:
+        """(key, path) of every commit, oldest first; none before the first commit."""
+        log = self._read("*")
+        return [] if log is None else [(r["key"], r["path"]) for r in log.orderBy("version", "key", "path").collect()]
+
+    def latest(self) -> tuple[int, str | None]:
+        """Version and path of the newest commit; 0 and None before the first."""
+        log = self._read("*")
+        row = None if log is None else log.orderBy(F.desc("version"), F.desc("key"), F.desc("path")).first()
+        return (row["version"], row["path"]) if row else (0, None)
+
+    def find(self, key: str) -> str | None:
+        """The folder committed first under a key."""
+        log = self._read(_slug(key))
+        row = None if log is None else log.filter(F.col("key") == key).orderBy("version", "path").first()
+        return row["path"] if row else None
+
+    def commit(self, key: str, path: str, version: int | None = None) -> None:
+        """Record a commit as the newest version, or as the given one where order does not matter."""
+        version = self.latest()[0] + 1 if version is None else version
+        row = self.spark.createDataFrame([(version, key, path)], COMMITS)
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{_slug(key)}/{uuid.uuid4().hex}")
 
     def new_path(self, key: str) -> str:
         return f"{self.root}/data/{_slug(key)}-{uuid.uuid4().hex[:12]}"
@@ -120,7 +127,7 @@ class KeyedAppends:
 
         Returns whether this call wrote the batch.
         """
-        if key in self.committed():
+        if self.log.find(key):
             return False
         path = self.log.new_path(key)
         columns = TABLES[self.table].fieldNames()
@@ -128,12 +135,15 @@ class KeyedAppends:
             write_clustered(batch.select(*columns), path, ("card_id",) if "card_id" in columns else ())
         else:
             batch.select(*columns).write.mode("errorifexists").parquet(path)
-        self.log.commit(key, path)
+        self.log.commit(key, path, version=0)
         return True
 
     def batch(self, key: str) -> DataFrame:
         """The rows committed under one key."""
-        return self._read([self.committed()[key]])
+        path = self.log.find(key)
+        if path is None:
+            raise KeyError(key)
+        return self._read([path])
 
     def read(self) -> DataFrame:
         """The base table plus every committed batch."""
@@ -159,8 +169,7 @@ class TableVersions:
         self.log = CommitLog(spark, root)
 
     def current_path(self) -> str | None:
-        records = self.log.records()
-        return records[-1][1] if records else self.initial
+        return self.log.latest()[1] or self.initial
 
     def write(self, df: DataFrame, label: str) -> str:
         """Write a new version to a fresh folder; it is not current until `commit`."""

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from cardmill import schemas
 from cardmill.session import new_run_dir
-from cardmill.sources.segments import SegmentedLedger, consolidate_if_scattered, replace_shops
+from cardmill.sources.segments import SegmentedLedger, replace_shops
 from tests.compare import rows_of
 
 T0 = datetime(2026, 6, 1)
@@ -35,6 +35,6 @@ def test_replaced_shops_read_only_from_their_new_segment(spark):
                       key=repr)
     assert sorted(rows_of(segments.read(manifest)), key=repr) == expected
 
-    merged = consolidate_if_scattered(segments, manifest, max_segments=1)
+    merged = segments.consolidate(manifest)
     assert merged.select("segment").distinct().count() == 1
     assert sorted(rows_of(segments.read(merged)), key=repr) == expected

@@ -8,11 +8,15 @@ from decimal import Decimal
 import pytest
 
 from cardmill import schemas
-from cardmill.plans.cycle import SyncState, run_sync_cycle
+from cardmill.operators.ledger import shop_card_balances
+from cardmill.operators.registry import apply_sync_outcomes
+from cardmill.plans.cycle import SyncState, consolidate_ledger, replay_cycles, run_sync_cycle
+from cardmill.plans.extracts import run_dump
 from cardmill.plans.maintenance import RunHalted
 from cardmill.session import new_run_dir
 from cardmill.sources.landing import LandingArea, land_tables
 from cardmill.sources.store import KeyedAppends, TableVersions
+from cardmill.sources.tables import read_table
 from tests.compare import rows_of
 
 AS_OF = datetime(2026, 7, 1)
@@ -54,13 +58,57 @@ def test_a_cycle_stopped_after_any_write_reruns_to_the_same_state(spark, tiny, s
 
 def test_a_consolidated_ledger_holds_the_same_rows(spark, tiny):
     scattered = SyncState(spark, new_run_dir(spark, "cycle-scattered"), tiny)
-    merged = SyncState(spark, new_run_dir(spark, "cycle-merged"), tiny)
     for day in (29, 30):
         run_sync_cycle(spark, scattered, tiny, datetime(2026, 6, day))
-        run_sync_cycle(spark, merged, tiny, datetime(2026, 6, day), max_segments=1)
-    assert merged.manifest().select("segment").distinct().count() == 1
+    parts = [scattered.ledger, scattered.shops, scattered.tiers, scattered.balances, scattered.outcomes]
     assert scattered.manifest().select("segment").distinct().count() > 1
-    assert sorted(rows_of(merged.ledger()), key=repr) == sorted(rows_of(scattered.ledger()), key=repr)
+    before = [sorted(rows_of(part()), key=repr) for part in parts]
+    consolidate_ledger(scattered, datetime(2026, 6, 30))
+    assert scattered.manifest().select("segment").distinct().count() == 1
+    assert [sorted(rows_of(part()), key=repr) for part in parts] == before
+
+
+def test_failed_shops_are_logged_and_left_alone(spark, tiny):
+    """The written log, applied to the old registry, gives the new one; failed shops keep their entries."""
+    state = SyncState(spark, new_run_dir(spark, "cycle-faults"), tiny)
+    old_shops, old_ledger = state.shops(), state.ledger()
+    faults = read_table(spark, tiny, "cycle_faults")
+    run_sync_cycle(spark, state, tiny, AS_OF, faults=faults)
+    log = state.outcomes()
+    assert log.count() == log.select("shop_id", "event").distinct().count()
+    assert sorted(rows_of(apply_sync_outcomes(old_shops, log)), key=repr) == sorted(rows_of(state.shops()), key=repr)
+    gone = log.filter("event = 'unreachable'").select("shop_id")
+    assert gone.count() > 0
+    kept = [sorted(rows_of(ledger.join(gone, "shop_id", "left_semi")), key=repr) for ledger in (old_ledger, state.ledger())]
+    assert kept[0] == kept[1]
+
+
+def test_versions_are_numbered_and_the_highest_is_current(spark):
+    """The order follows from the numbers alone, whatever the commits' keys and times."""
+    versions = TableVersions(spark, new_run_dir(spark, "versions-order"), "ledger")
+    for label, amount in (("z", "1"), ("m", "2"), ("a", "3")):
+        versions.commit(label, versions.write(batch(spark, amount), label))
+    assert versions.log.latest()[0] == 3 and [key for key, _ in versions.log.records()] == ["z", "m", "a"]
+    assert sorted(rows_of(versions.read()), key=repr) == sorted(rows_of(batch(spark, "3")), key=repr)
+
+
+def test_a_retried_dump_adds_nothing(spark, tiny):
+    run = new_run_dir(spark, "dump-retry")
+    store = KeyedAppends(spark, f"{run}/ledger", base=f"{tiny}/ledger.parquet")
+    first = run_dump(spark, tiny, 1, "delta", AS_OF, run)
+    after = store.read().count()
+    assert after == spark.read.parquet(f"{tiny}/ledger.parquet").count() + first.count()
+    run_dump(spark, tiny, 1, "delta", AS_OF, run)
+    assert store.read().count() == after
+
+
+def test_replayed_days_equal_separate_cycles(spark, tiny):
+    days = [datetime(2026, 6, day) for day in (28, 29, 30)]
+    state = SyncState(spark, new_run_dir(spark, "replay-test"), tiny)
+    for day in days:
+        run_sync_cycle(spark, state, tiny, day)
+    assert sorted(rows_of(replay_cycles(spark, tiny, days[0], days[-1])), key=repr) == sorted(
+        rows_of(shop_card_balances(state.ledger())), key=repr)
 
 
 def test_a_landing_rerun_replaces_its_own_output(spark, tiny):
