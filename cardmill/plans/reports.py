@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmill import rules
+from cardmill.operators import card_use as cu
 from cardmill.operators import cheques as ch
 from cardmill.operators import ledger as lg
 from cardmill.operators import quality as qa
@@ -119,6 +120,28 @@ def edge_double_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_shops_table(spark, tables_dir))
 
 
+def card_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.card_retention(_card_events(spark, tables_dir))
+
+
+def shared_card_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.shared_card_use(_card_events(spark, tables_dir))
+
+
+def tier_discount_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.tier_discount_cost(_card_events(spark, tables_dir))
+
+
+def late_arrival_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.late_arrival_spend(
+        read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir),
+        *(read_table(spark, tables_dir, name) for name in ("receipt_arrivals", "cheque_arrivals", "extract_runs")))
+
+
+def _card_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.card_events(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir))
+
+
 # Registry.
 
 def load_shops(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,12 +117,17 @@ def start_accruals(spark: SparkSession, sources: AccrualSources, store: KeyedApp
 
 
 def await_streams(queries: list[StreamingQuery]) -> bool:
-    """Wait for the streams to finish; returns False if any of them stopped on an error."""
+    """Wait for the streams to finish; returns False if any of them was told to stop.
+
+    Any other error is raised with its cause.
+    """
     ok = True
     for query in queries:
         try:
             query.awaitTermination()
-        except Exception:
+        except StreamingQueryException as err:
+            if StreamHalted.__name__ not in str(err):
+                raise
             ok = False
     return ok
 

@@ -3,9 +3,9 @@
 The running balance is a streaming aggregation in update mode, kept in the
 RocksDB state store under the checkpoint, so it survives restarts; partial
 aggregation inside each micro-batch keeps a hot card from flooding one task.
-Each micro-batch appends the cards whose balance now exceeds the threshold to
-an award log under its batch id (exactly once across replays). The tiers table
-is the starting tiers upserted with the latest award of every awarded card.
+Each micro-batch upserts the cards whose balance now exceeds the threshold into
+the tiers and commits the complete table under its batch id (once across replays),
+so readers find current tiers at any time and never more than a row per card.
 Awards are never revoked, so a card whose balance later falls back keeps it.
 """
 
@@ -18,17 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmill import rules
 from cardmill.operators.tiers import upsert_tiers
 from cardmill.schemas import BALANCE, LEDGER
-from cardmill.sources.store import KeyedAppends
+from cardmill.sources.store import TableVersions
 from cardmill.streaming.accruals import STATE_STORE, StreamHalted, await_streams
 
 
-def start_tier_stream(spark: SparkSession, ledger_dir: str, awards: KeyedAppends, checkpoint_dir: str,
+def start_tier_stream(spark: SparkSession, ledger_dir: str, versions: TableVersions, base_tiers: DataFrame, checkpoint_dir: str,
                       threshold: int = rules.TIER_THRESHOLD, percent: int = rules.TIER_PERCENT,
                       max_files_per_trigger: int | None = None, halt_after_batch: int | None = None
                       ) -> StreamingQuery:
     """Start the running-balance stream over ledger entries arriving in `ledger_dir`.
 
-    An award is stamped with the latest entry time of the card seen so far.
+    `versions` receives the tiers table, starting from `base_tiers`. An award is stamped with the latest entry time of the card seen so far.
     """
     reader = spark.readStream.schema(LEDGER)
     if max_files_per_trigger:
@@ -39,11 +39,14 @@ def start_tier_stream(spark: SparkSession, ledger_dir: str, awards: KeyedAppends
 
     def award(batch: DataFrame, batch_id: int) -> None:
         crossed = batch.filter(F.col("balance") > F.lit(threshold).cast(BALANCE)).select(
-            "card_id", F.lit(percent).cast("int").alias("percent"), F.col("last_entry").alias("updated_at"))
-        if not awards.append(crossed, f"awards-{batch_id}"):
-            # A replayed batch whose awards are already committed still has to run,
-            # so the state store commits this batch's balances; it adds no award.
-            batch.write.format("noop").mode("overwrite").save()
+            "card_id", F.lit(percent).cast("int").alias("percent"), F.col("last_entry").alias("updated_at")).cache()
+        try:
+            crossed.count()  # runs the whole batch, so that its balances are kept even if it was committed before
+            label = f"awards-{batch_id}"
+            if versions.log.find(label) is None:
+                versions.commit(label, versions.write(upsert_tiers(current_tiers(base_tiers, versions), crossed), label))
+        finally:
+            crossed.unpersist()
         if halt_after_batch is not None and batch_id >= halt_after_batch:
             raise StreamHalted(f"tier stream stopped after batch {batch_id}")
 
@@ -52,25 +55,22 @@ def start_tier_stream(spark: SparkSession, ledger_dir: str, awards: KeyedAppends
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def current_tiers(base_tiers: DataFrame, awards: KeyedAppends) -> DataFrame:
-    """The starting tiers with every awarded card set to its latest award."""
-    latest = (awards.read().groupBy("card_id")
-              .agg(F.max(F.struct("updated_at", "percent")).alias("last"))
-              .select("card_id", F.col("last.percent").alias("percent"), F.col("last.updated_at").alias("updated_at")))
-    return upsert_tiers(base_tiers, latest)
+def current_tiers(base_tiers: DataFrame, versions: TableVersions) -> DataFrame:
+    """The tiers as of the last committed micro-batch; the starting tiers before it."""
+    return versions.read() if versions.current_path() else base_tiers
 
 
 def run_tier_stream(spark: SparkSession, ledger_dir: str, base_tiers: DataFrame, root: str,
                     max_files_per_trigger: int | None = None, halt_after_batch: int | None = None) -> DataFrame:
     """Run the tier stream to the end of its input (restarting once if told to halt) and
     return the resulting tiers."""
-    awards = KeyedAppends(spark, f"{root}/awards", table="tiers", by_shop=False)
+    versions = TableVersions(spark, f"{root}/tiers", "tiers")
     checkpoint = f"{root}/checkpoints/tiers"
     if halt_after_batch is not None:
-        await_streams([start_tier_stream(spark, ledger_dir, awards, checkpoint,
+        await_streams([start_tier_stream(spark, ledger_dir, versions, base_tiers, checkpoint,
                                          max_files_per_trigger=max_files_per_trigger,
                                          halt_after_batch=halt_after_batch)])
-    if not await_streams([start_tier_stream(spark, ledger_dir, awards, checkpoint,
+    if not await_streams([start_tier_stream(spark, ledger_dir, versions, base_tiers, checkpoint,
                                             max_files_per_trigger=max_files_per_trigger)]):
         raise RuntimeError("the tier stream failed")
-    return current_tiers(base_tiers, awards)
+    return current_tiers(base_tiers, versions)
