@@ -174,3 +174,16 @@ def test_card_spelling_variants(spark):
                  for r in card_spelling_variants(ledger).collect())
     assert got == [("M123", "M123", D(6), 4), ("M123", "M123 ", D(3), 4), ("M123", "M123\u00a0", D(4), 4),
                    ("M123", "m123", D(2), 4)]
+
+
+def test_very_long_periods_are_not_due(spark):
+    shops = spark.createDataFrame([shops_row(1, at(1), at(1), compact_days=36_500, delta_hours=2_000_000)], schemas.SHOPS)
+    row = shop_freshness(shops, at(2)).first()
+    assert (row["needs_full"], row["needs_delta"], row["needs_compaction"]) == (False, False, False)
+
+
+def test_sketch_counts_small_shops_exactly(spark):
+    """Made-up shops of 19 cards: one collision would already be off by more than 5%."""
+    rows = spark.range(2000 * 19).selectExpr("cast(id % 2000 as int) as shop_id", "cast(id as string) as card_id")
+    off = rows.groupBy("shop_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_id", F.lit(14))).alias("n")).filter("n != 19")
+    assert off.count() == 0

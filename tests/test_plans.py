@@ -59,3 +59,17 @@ def test_registry_is_broadcast_not_shuffled_against_events(spark, tiny):
 def test_ledger_shop_filter_reaches_the_scan(spark, tiny):
     text = plan_text(read_ledger(spark, table_path(tiny, "ledger"), [7, 3]))
     assert "PushedFilters: [In(shop_id, [3,7])]" in text
+
+
+@pytest.mark.parametrize("job", [reports.receipt_totals_delta, reports.cheque_totals_delta, reports.edge_double_counts],
+                         ids=lambda j: j.__name__)
+def test_closings_are_filtered_before_the_large_joins(spark, tiny, job):
+    """The registry joins the closings by broadcast, and only then the other tables are shuffled in."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan_text(job(spark, tiny)).split("\n\n")[0].splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    depth = {name: max(line.index(name) for line in tree if name in line) for name in ("BroadcastHashJoin", "SortMergeJoin")}
+    assert depth["BroadcastHashJoin"] > depth["SortMergeJoin"]
