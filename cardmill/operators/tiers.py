@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill import rules
@@ -71,6 +72,18 @@ def tier_changes(ledger: DataFrame, tiers: DataFrame, as_of: datetime,
             .select("card_id", "old_percent", "new_percent", change.alias("change")))
 
 
+def merged_card_id(card_id: Column) -> Column:
+    """The number that all spellings of a card share: outer blanks and no-break spaces removed, ASCII letters in upper case."""
+    return F.translate(F.btrim(card_id, F.lit(" \u00a0")), ascii_lowercase, ascii_uppercase)
+
+
+def merge_tiers(tiers: DataFrame) -> DataFrame:
+    """One row per merged card: the latest, of equally late ones that with the highest percent."""
+    latest = F.max(F.struct("updated_at", "percent"))
+    return (tiers.groupBy(merged_card_id(F.col("card_id")).alias("card_id")).agg(latest.alias("latest"))
+            .select("card_id", "latest.percent", "latest.updated_at"))
+
+
 # The same results stated in SQL for DuckDB over the raw tables, one constant per result.
 QUALIFYING_CARDS_SQL = """
 SELECT card_id, 5 AS percent, TIMESTAMP '2026-07-01 00:00:00' AS updated_at
@@ -90,3 +103,17 @@ SELECT q.card_id, t.percent AS old_percent, 5 AS new_percent,
             WHEN t.percent > 5 THEN 'lowered' ELSE 'refreshed' END AS change
 FROM ({QUALIFYING_CARDS_SQL}) q LEFT JOIN tiers t ON t.card_id = q.card_id
 """
+
+_MERGED_ID_SQL = f"translate(trim(card_id, ' ' || chr(160)), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+MERGE_CARD_SPELLINGS_SQL = f"""
+WITH q AS (
+  SELECT {_MERGED_ID_SQL} AS card_id FROM ledger WHERE card_id IS NOT NULL GROUP BY ALL HAVING SUM(amount) > 9999999
+), t AS (
+  SELECT {_MERGED_ID_SQL} AS card_id, percent, updated_at FROM tiers
+)
+SELECT card_id, percent, updated_at FROM t WHERE card_id NOT IN (SELECT card_id FROM q)
+QUALIFY ROW_NUMBER() OVER (PARTITION BY card_id ORDER BY updated_at DESC, percent DESC) = 1
+UNION ALL
+SELECT card_id, 5, TIMESTAMP '2026-07-01 00:00:00' FROM q
+"""

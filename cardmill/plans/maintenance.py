@@ -14,10 +14,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmill import rules
 from cardmill.operators.compaction import compact_entries, compaction_targets, mark_compacted
-from cardmill.operators.tiers import tier_award as award
+from cardmill.operators.tiers import merge_tiers, merged_card_id, tier_award as award
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
 from cardmill.sources.segments import SegmentedLedger, replace_shops
@@ -105,3 +106,23 @@ def tier_award(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) ->
     label = f"award-{as_of:%Y%m%dT%H%M%S}"
     tiers.commit(label, tiers.write(new, label))
     return tiers.read()
+
+
+def run_card_merge(ledger: DataFrame, tiers: DataFrame, new_ledger: TableVersions, new_tiers: TableVersions, as_of: datetime) -> None:
+    """Rewrite ledger and tiers under one number per card, then award the tier on the merged balances.
+
+    Both go to new versions; merged tables stay as they are when merged again, so a run
+    stopped between the two commits can be repeated.
+    """
+    label = f"merge-{as_of:%Y%m%dT%H%M%S}"
+    new_ledger.commit(label, new_ledger.write(ledger.withColumn("card_id", merged_card_id(F.col("card_id"))), label))
+    new_tiers.commit(label, new_tiers.write(award(new_ledger.read(), merge_tiers(tiers), as_of), label))
+
+
+def merge_card_spellings(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Merge cards split by case or outer blanks; returns the new tiers."""
+    run = new_run_dir(spark, "card-merge")
+    ledger, tiers = TableVersions(spark, f"{run}/ledger", "ledger", by_shop=True), TableVersions(spark, f"{run}/tiers", "tiers")
+    run_card_merge(read_path(spark, table_path(tables_dir, "ledger"), "ledger"),
+                   read_path(spark, table_path(tables_dir, "tiers"), "tiers"), ledger, tiers, as_of)
+    return tiers.read()

@@ -132,12 +132,16 @@ def tier_discount_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cu.tier_discount_cost(_card_events(spark, tables_dir))
 
 
-def late_arrival_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cu.late_arrival_spend(
+def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.late_events(
         read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir),
         *(read_table(spark, tables_dir, name) for name in ("receipt_arrivals", "cheque_arrivals", "extract_runs")))
 
 
+def late_arrival_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.late_arrival_spend(late_events(spark, tables_dir))
+
+
 def _card_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cu.card_events(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir))
 
