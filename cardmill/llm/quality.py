@@ -7,7 +7,8 @@ finds the mean and covariance of the most central three quarters of each group,
 junk in the rest cannot distort, and texts far from that centre by Mahalanobis
 distance are rejected. The estimates start from medians and are refined by
 concentration steps, each two aggregations over the small table of vectors. All
-groups are estimated at once, and partial sums keep a hot source from landing in one task.
+groups are estimated at once. Partial sums, and estimates that travel to the vectors
+instead of the other way round, keep a hot source from landing in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.llm.tables import kept, read_table
+from cardmill.operators.registry import bounded_broadcast
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 5
@@ -117,7 +119,7 @@ def _medians(vectors: DataFrame) -> DataFrame:
 def _concentrated(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     """One concentration step: mean and covariance of each group's most central rows."""
     placed = _with_distance(vectors, estimates)
-    limits = placed.groupBy("grp").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit"))
+    limits = bounded_broadcast(kept(placed.groupBy("grp").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit"))))
     central = placed.join(limits, "grp").where(F.col("distance") <= F.col("limit"))
     moments = central.groupBy("grp").agg(*(F.avg(f"x{i}").alias(f"m{i}") for i in PARTS),
                                          *(F.covar_pop(f"x{i}", f"x{j}").alias(f"v{i}{j}") for i, j in LOWER))
@@ -140,12 +142,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     counts = kept(text_counts(docs).withColumn("base_failed", failed))
     own = F.struct(F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
     vectors = counts.where("not base_failed").select("doc_id", own.alias("own"), *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
-    large = vectors.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp"))
+    large = bounded_broadcast(kept(vectors.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp"))))
     pooled = F.struct(F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source"))
     vectors = kept(vectors.join(large, "own", "left").withColumn("grp", F.coalesce("grp", pooled)).drop("own"))
-    estimates = kept(_medians(vectors))
+    estimates = bounded_broadcast(kept(_medians(vectors)))
     for _ in range(STEPS):
-        estimates = kept(_concentrated(vectors, estimates))
+        estimates = bounded_broadcast(kept(_concentrated(vectors, estimates)))
     passed = counts.where("not base_failed").select("*", own.alias("own"), *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
     passed = passed.join(large, "own", "left").withColumn("grp", F.coalesce("grp", pooled))
     judged = _with_distance(passed, estimates).withColumn("kept", F.col("distance") <= FAR)
