@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmill.llm.bloom import bloom_filter, might_contain
 from cardmill.llm.components import connected_components
 from cardmill.llm.tables import kept, read_table
+from cardmill.operators.registry import bounded_broadcast
 
 MAX_EDITS = 2
 #: Shorter lines are only compared exactly: a few edits would turn them into another line.
@@ -159,11 +160,12 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
                .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key"))
     bloom = bloom_filter(met, FILTER_WORDS)
     hits = keyed.select("line_id", "line", F.explode("keys").alias("key")).where(might_contain(bloom, F.col("key"), FILTER_WORDS))
-    shared = hits.groupBy("key", "line_id").agg(F.first("line").alias("line")).join(met, "key")
+    shared = kept(hits.groupBy("key", "line_id").agg(F.first("line").alias("line")).join(met, "key"))
     # Few keys have more lines than a block; each of theirs also meets every other block.
-    own = F.floor((F.row_number().over(Window.partitionBy("key").orderBy("line_id")) - 1) / BLOCK_LINES).cast("int")
-    last = F.floor((F.count("*").over(Window.partitionBy("key")) - 1) / BLOCK_LINES).cast("int")
-    dealt = (shared.select("key", "line_id", "line", own.alias("own"), last.alias("last"))
+    large = bounded_broadcast(kept(shared.groupBy("key").agg(F.floor((F.count("*") - 1) / BLOCK_LINES).alias("last")).where("last > 0")))
+    last = F.coalesce("last", F.lit(0))
+    dealt = (shared.join(large, "key", "left")
+             .select("key", "line_id", "line", F.pmod("line_id", last + 1).alias("own"), last.alias("last"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
              .select("key", "line_id", "line", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     return (dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
