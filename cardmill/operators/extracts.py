@@ -18,7 +18,7 @@ from cardmill.functions import as_ntz
 from cardmill.operators.cheques import card_record_values, discounted_line_values
 from cardmill.operators.receipts import receipt_rows
 from cardmill.operators.registry import bounded_broadcast, delta_due, shops_in_play
-from cardmill.schemas import LEDGER_AMOUNT, SHOP_COLUMNS
+from cardmill.schemas import BALANCE, LEDGER_AMOUNT, SHOP_COLUMNS
 from cardmill.sources.tables import ChequeTables, ReceiptTables
 
 FULL = "full"
@@ -109,6 +109,35 @@ def extract_entries(receipts: ReceiptTables, cheques: ChequeTables, plan: DataFr
     return stamp_batch(receipt_entries.unionByName(cheque_entries), as_of)
 
 
+def counted_history(receipts: ReceiptTables, cheques: ChequeTables) -> DataFrame:
+    """Counted spend of both layouts with its closing time: source_type, shop_id, percent, card_id, at, value.
+
+    For runs that extract from the same history many times: written once, it spares each
+    of them the joins of the source tables.
+    """
+    receipt_spend = receipt_rows(receipts).select(
+        F.lit(rules.RECEIPT_LAYOUT).alias("source_type"), "shop_id", F.lit(None).cast("int").alias("percent"), "card_id",
+        F.col("closed_at").alias("at"), F.col("value").cast(BALANCE).alias("value"))
+    cheque_spend = card_record_values(discounted_line_values(cheques), cheques, [F.col("operated_at")]).select(
+        F.lit(rules.CHEQUE_LAYOUT).alias("source_type"), "shop_id", "percent", "card_id",
+        F.col("operated_at").alias("at"), F.col("value").cast(BALANCE).alias("value"))
+    return receipt_spend.unionByName(cheque_spend)
+
+
+def entries_from_history(history: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
+    """The entries that extract_entries makes by default, from a counted history instead of the source tables."""
+    plan = bounded_broadcast(plan.select("shop_id", "source_type", "step", "window_start"))
+    starts = earliest_starts(plan).values()
+    timed = history.filter(F.col("at") <= as_ntz(as_of))
+    if starts and None not in starts:
+        timed = timed.filter(F.col("at") >= as_ntz(min(starts)))
+    totals = (timed.join(plan, ["shop_id", "source_type"]).filter(_in_window("at", as_of, "right", True))
+              .groupBy("source_type", "shop_id", "percent", "card_id", "step").agg(F.sum("value").alias("amount")))
+    truncated = (F.col("source_type") == rules.CHEQUE_LAYOUT) & (F.col("step") == DELTA)
+    amount = F.when(truncated, F.col("amount").cast("long").cast(LEDGER_AMOUNT)).otherwise(F.col("amount").cast(LEDGER_AMOUNT))
+    return stamp_batch(totals.withColumn("amount", amount), as_of)
+
+
 def stamp_batch(totals: DataFrame, as_of: datetime) -> DataFrame:
     """Per-card totals shaped as ledger rows of one batch, stamped with its time."""
     return totals.select("card_id", F.col("amount").cast(LEDGER_AMOUNT).alias("amount"), "shop_id",

@@ -38,7 +38,14 @@ from cardmill import rules
 from cardmill.functions import as_ntz
 from cardmill.operators.cheques import CHEQUE_ROWS_SQL
 from cardmill.operators.compaction import compact_entries, compaction_targets
-from cardmill.operators.extracts import FULL, apply_extract_outcomes, extract_entries, extract_plan
+from cardmill.operators.extracts import (
+    FULL,
+    apply_extract_outcomes,
+    counted_history,
+    entries_from_history,
+    extract_entries,
+    extract_plan,
+)
 from cardmill.operators.ledger import card_balances, shop_card_balances
 from cardmill.operators.receipts import RECEIPT_ROWS_SQL
 from cardmill.operators.registry import apply_sync_outcomes, shops_in_play
@@ -117,11 +124,12 @@ class SyncState:
 
 
 def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime,
-                   halt_after: str | None = None, faults: DataFrame | None = None) -> str:
+                   halt_after: str | None = None, faults: DataFrame | None = None, history: DataFrame | None = None) -> str:
     """Run one cycle from the committed state and commit its result; returns its folder.
 
     `faults` (shop_id, step) names shops that cannot be reached ('probe') or whose extract
     or compaction fails; the others complete, and every shop's outcomes are logged.
+    `history` (see `counted_history`) is extracted from instead of the source tables.
     `halt_after` ('ledger', 'shops' or 'tiers') stops the run right after that
     write, before the commit, as a lost driver would.
     """
@@ -134,14 +142,14 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         return small[-1]
 
     try:
-        return _run_cycle(spark, state, sources_dir, as_of, halt_after, faults, keep)
+        return _run_cycle(spark, state, sources_dir, as_of, halt_after, faults, history, keep)
     finally:
         for df in small:
             df.unpersist()
 
 
 def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime, halt_after: str | None,
-               faults: DataFrame | None, keep: Callable[[DataFrame], DataFrame]) -> str:
+               faults: DataFrame | None, history: DataFrame | None, keep: Callable[[DataFrame], DataFrame]) -> str:
     paths = state.current()
     tiers = state.tiers(paths)
     shops = keep(state.shops(paths))
@@ -169,9 +177,10 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     #    shops' pairings, deltas add one.
     due = keep(extract_plan(shops, as_of).join(unreachable, "shop_id", "left_anti"))
     plan = keep(due.join(extract_fails, "shop_id", "left_anti"))
-    entries_segment = state.segments.write_segment(
-        extract_entries(read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
-                        plan, as_of, closed="right", bound_full=True, truncate_deltas=True))
+    extracted_entries = entries_from_history(history, plan, as_of) if history is not None else extract_entries(
+        read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
+        plan, as_of, closed="right", bound_full=True, truncate_deltas=True)
+    entries_segment = state.segments.write_segment(extracted_entries)
     entries = state.segments.read_segment(entries_segment)
     # Rows per shop in the batch: they move the registry and pair shops with the segment.
     counts = keep(entries.groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows")))
@@ -284,11 +293,16 @@ def replay_cycles(spark: SparkSession, tables_dir: str, start: datetime = REPLAY
                   end: datetime = REPLAY_END) -> DataFrame:
     """Backfill: one cycle per day for as_of from start to end inclusive; final balances
     per shop and card. Each cycle reads the previous one's committed tables, which also
-    keeps every cycle's plan short."""
-    state = SyncState(spark, new_run_dir(spark, "replay"), tables_dir)
+    keeps every cycle's plan short, and the source tables are joined only once. Files of
+    the joined history are sorted by time, so that a day's window skips most of them."""
+    run = new_run_dir(spark, "replay")
+    (counted_history(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir))
+     .filter(F.col("at") <= as_ntz(end)).sortWithinPartitions("at").write.parquet(f"{run}/history"))
+    history = spark.read.parquet(f"{run}/history")
+    state = SyncState(spark, run, tables_dir)
     day = start
     while day <= end:
-        run_sync_cycle(spark, state, tables_dir, day)
+        run_sync_cycle(spark, state, tables_dir, day, history=history)
         day += timedelta(days=1)
     return shop_card_balances(state.ledger())
 
