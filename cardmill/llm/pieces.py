@@ -1,25 +1,26 @@
 """Encoding texts with a SentencePiece BPE vocabulary, with seeded merge-dropout.
 
 Words are encoded by merging neighbouring pieces, best merge first, from an agenda.
-Each candidate merge is skipped with a given probability. What decides is a hash of the
-seed, the word, the place and the merge, so an epoch's segmentation can be repeated
-exactly, while another seed gives another one; documents are spread over a few
-variants of the seed, so that frequent words vary within an epoch, too. Whatever is
-skipped, the pieces spell the same text: decoding returns it unchanged.
+Each candidate merge is skipped with a given probability, anew for every occurrence of a
+word. What decides is a hash of the seed, the document and the word's place in its text,
+so an epoch's segmentation can be repeated exactly, while another seed gives another one.
+Whatever is skipped, the pieces spell the same text: decoding returns it unchanged.
 
 Only the driver reads the vocabulary file. Merges never cross a blank or line end, as
-no piece does, so each worker keeps the words it has met with their pieces.
+no piece does. A word's pieces depend only on which of its merges are skipped, so each
+worker keeps the segmentations it has met, and draws among them for many words at once.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import pairwise, repeat
 from zlib import crc32
 
 import numpy as np
@@ -34,9 +35,8 @@ BLANK = "▁"
 CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 2
-LONGEST_KEPT, MOST_KEPT = 48, 1 << 19  # characters, and words in a worker's memory (about 100 MB)
-M64 = (1 << 64) - 1
+NO_MERGE = 1 << 30
+LONGEST_KEPT, MOST_KEPT = 48, 1 << 20  # characters, and segmentations in a worker's memory (about 250 MB)
 
 
 @dataclass(frozen=True)
@@ -68,15 +68,38 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(ids, {piece: order[score] for piece, score in scores.items()}, tuple(byte_ids), tuple(spelled))
 
 
+def _merges_ahead(keys: np.ndarray, numbers: np.ndarray | int, dropout: float) -> np.ndarray:
+    """How many merges are made before the next one is skipped, if each is with probability dropout.
+
+    numbers: how many were skipped before.
+    """
+    drawn = keys + np.asarray(numbers, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    drawn = (drawn ^ drawn >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    drawn = (drawn ^ drawn >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    chance = ((drawn ^ drawn >> np.uint64(31)) >> np.uint64(11)) + 0.5
+    made = np.log(chance / (1 << 53)) / (math.log1p(-dropout) if dropout < 1 else -math.inf)
+    return np.minimum(made, 1 << 30).astype(np.int64)
+
+
 def encode_word(word: str, vocabulary: Vocabulary, dropout: float, seed: int) -> list[int]:
     """Piece ids of one chunk; equal arguments give equal pieces."""
+    if not dropout:
+        return merge_word(word, vocabulary)[0]
+    most = 3 * len(word)  # each merge brings up two more at most
+    ahead = _merges_ahead(np.full(most, seed, np.uint64), np.arange(most), dropout)
+    return merge_word(word, vocabulary, set((np.cumsum(ahead + 1) - 1).tolist()))[0]
+
+
+def merge_word(word: str, vocabulary: Vocabulary, skipped: Collection[int] = ()) -> tuple[list[int], int]:
+    """Piece ids of one chunk if the merges with the numbers in skipped are not made, and how many came up."""
+    if len(word) <= LONGEST_KEPT and BLANK not in word:
+        return _merge_short(word, vocabulary, skipped)
     # A blank is spelled by its sign; the sign itself, if a text has it, by its bytes.
     parts = [c if c != BLANK else "" for c in word] if BLANK in word else list(word)
     while " " in parts:
         parts[parts.index(" ")] = BLANK
-    size, ranks, limit = len(parts), vocabulary.ranks, int(dropout * (1 << 16))
+    size, ranks, number = len(parts), vocabulary.ranks, -1
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    key = crc32(word.encode(), seed & 0xFFFFFFFF) if limit else 0
     agenda = [(ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in ranks and parts[i] and parts[i + 1]]
     heapify(agenda)
     while agenda:
@@ -84,10 +107,9 @@ def encode_word(word: str, vocabulary: Vocabulary, dropout: float, seed: int) ->
         j = after[i]
         if j >= size or not parts[i] or parts[i] + parts[j] != pair:
             continue  # one of the two has merged meanwhile
-        if limit:
-            drawn = (key + i * 0x9E3779B97F4A7C15 + rank * 0xC2B2AE3D27D4EB4F) & M64
-            if ((drawn ^ drawn >> 29) * 0xBF58476D1CE4E5B9 & M64) >> 48 < limit:
-                continue
+        number += 1
+        if number in skipped:
+            continue
         parts[i], parts[j] = pair, None
         after[i] = j = after[j]
         if j < size:
@@ -99,60 +121,137 @@ def encode_word(word: str, vocabulary: Vocabulary, dropout: float, seed: int) ->
             heappush(agenda, (ranks[new], h, new))
     ids = vocabulary.ids
     try:
-        return [ids[part] for part in parts if part is not None]
+        return [ids[part] for part in parts if part is not None], number + 1
     except KeyError:
         spelled = ([ids[part]] if part in ids else [vocabulary.byte_ids[b] for b in char.encode()] for part, char in zip(parts, word, strict=True) if part is not None)
-        return [i for known in spelled for i in known]
+        return [i for known in spelled for i in known], number + 1
+
+
+def _merge_short(word: str, vocabulary: Vocabulary, skipped: Collection[int]) -> tuple[list[int], int]:
+    """As merge_word; in a short word, looking through all pairs is faster than an agenda."""
+    parts, rank_of, number = list(word.replace(" ", BLANK)), vocabulary.ranks.get, -1
+    ranks = list(map(rank_of, map(str.__add__, parts, parts[1:]), repeat(NO_MERGE)))
+    while ranks and (best := min(ranks)) != NO_MERGE:
+        i = ranks.index(best)
+        number += 1
+        if number in skipped:
+            ranks[i] = NO_MERGE
+            continue
+        parts[i] = pair = parts[i] + parts.pop(i + 1)
+        del ranks[i]
+        if i < len(ranks):
+            ranks[i] = rank_of(pair + parts[i + 1], NO_MERGE)
+        if i:
+            ranks[i - 1] = rank_of(parts[i - 1] + pair, NO_MERGE)
+    ids = vocabulary.ids
+    try:
+        return [ids[part] for part in parts], number + 1
+    except KeyError:
+        return [i for part in parts for i in ([ids[part]] if part in ids else [vocabulary.byte_ids[b] for b in part.encode()])], number + 1
 
 
 class WordPieces(dict):
-    """Words met lately with the bytes of their int32 ids.
+    """Words met lately, each with the number of its segmentation without skipped merges.
 
-    When half of the room is taken, these words become the older half, and those not met
-    again by the next time are forgotten.
+    Every segmentation has a slot for each merge that could be skipped next. The slot holds
+    the number of the segmentation this leads to, or 0 if it has not been met.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int):
+    def __init__(self, vocabulary: Vocabulary, dropout: float):
         super().__init__()
-        self.settings = vocabulary, dropout, seed
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word) or array("i", encode_word(word, *self.settings)).tobytes()
-        if len(word) <= LONGEST_KEPT:
-            if len(self) >= MOST_KEPT // VARIANTS // 2:
-                self.older = dict(self)
-                self.clear()
-            self[word] = ids
-        return ids
+        self.vocabulary, self.dropout = vocabulary, dropout
+        self.empty()
+
+    def empty(self) -> None:
+        self.clear()
+        # Number 0 stands for words too long to be kept.
+        self.made: list[tuple[str, tuple[int, ...]]] = [("", ())]
+        self.ids, self.id_ends = array("i"), array("q", [0, 0])
+        self.slots, self.slot_ends = array("i"), array("q", [0, 0])
+
+    def __missing__(self, word: str) -> int:
+        if len(word) > LONGEST_KEPT:
+            return 0
+        self[word] = number = self._add(word, ())
+        return number
+
+    def _add(self, word: str, skipped: tuple[int, ...]) -> int:
+        ids, merges = merge_word(word, self.vocabulary, skipped)
+        if self.dropout:
+            self.slots.frombytes(bytes(4 * (merges - (skipped[-1] + 1 if skipped else 0))))
+        return self._keep(word, skipped, ids)
+
+    def _keep(self, word: str, skipped: tuple[int, ...], ids: list[int]) -> int:
+        self.made.append((word, skipped))
+        self.ids.extend(ids)
+        self.id_ends.append(len(self.ids))
+        self.slot_ends.append(len(self.slots))
+        return len(self.made) - 1
+
+    def _follow(self, number: int, ahead: int, slot: int) -> None:
+        if not self.slots[slot]:
+            word, skipped = self.made[number]
+            reached = self._add(word, (*skipped, (skipped[-1] + 1 if skipped else 0) + ahead))
+            self.slots[slot] = reached
+
+    def encode(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all words, one after the other, and where each word's end; keys decide what is skipped."""
+        if len(self.made) > MOST_KEPT or len(self.ids) > 16 * MOST_KEPT:
+            self.empty()
+        chosen = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        for i in np.flatnonzero(chosen == 0).tolist():
+            chosen[i] = self._keep("", (), encode_word(words[i], self.vocabulary, self.dropout, int(keys[i])))
+        left, skips = np.arange(len(words) if self.dropout else 0), 0
+        while len(left):
+            now = chosen[left]
+            # Arrays cannot grow while numpy looks at them, so no view is kept.
+            slot, end = (np.frombuffer(self.slot_ends, np.int64)[now + i] for i in (0, 1))
+            ahead = _merges_ahead(keys[left], skips, self.dropout)
+            skipping = slot + ahead < end
+            left, now, ahead, slot = left[skipping], now[skipping], ahead[skipping], (slot + ahead)[skipping]
+            if not len(left):
+                break
+            new = np.frombuffer(self.slots, np.int32)[slot] == 0
+            for step in zip(now[new].tolist(), ahead[new].tolist(), slot[new].tolist(), strict=True):
+                self._follow(*step)
+            chosen[left] = np.frombuffer(self.slots, np.int32)[slot]
+            skips += 1
+        start, end = (np.frombuffer(self.id_ends, np.int64)[chosen + i] for i in (0, 1))
+        ends = np.cumsum(end - start)
+        places = np.repeat(end - ends, end - start) + np.arange(ends[-1] if len(ends) else 0)
+        return np.frombuffer(self.ids, np.int32)[places] if len(places) else np.empty(0, np.int32), ends
 
 
 _met: dict[tuple, WordPieces] = {}
 
 
-def _word_pieces(vocabulary: Vocabulary, dropout: float, seed: int) -> WordPieces:
+def _word_pieces(vocabulary: Vocabulary, dropout: float) -> WordPieces:
     """The worker's words from earlier tasks, if those had the same settings."""
-    key = crc32("\n".join(vocabulary.ids).encode()), len(vocabulary.spelled), dropout, seed
+    key = crc32("\n".join(vocabulary.ids).encode()), len(vocabulary.spelled), dropout
     if key not in _met:
-        if len(_met) >= VARIANTS:
-            _met.clear()
-        _met[key] = WordPieces(vocabulary, dropout, seed)
+        _met.clear()
+        _met[key] = WordPieces(vocabulary, dropout)
     return _met[key]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dropout: float, seed: int, rows: int = 512) -> Iterator[pa.RecordBatch]:
-    variants = [_word_pieces(vocabulary, dropout, seed * VARIANTS + i) for i in range(VARIANTS if dropout else 1)]
+def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dropout: float, rows: int = 512) -> Iterator[pa.RecordBatch]:
+    known = _word_pieces(vocabulary, dropout)
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             part = batch.slice(start, rows)
-            encoded = []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                words = variants[crc32(str(doc_id).encode()) % len(variants)]
-                # The vocabulary's words begin with a blank, so the first one gets its own, too.
-                encoded.append(b"".join(map(words.__getitem__, CHUNKS.findall(f" {text}"))) if text else b"")
-            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))])
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.ListArray.from_arrays(pa.array(ends), values)], names=["doc_id", "text", "tokens"])
+            # The vocabulary's words begin with a blank, so the first one gets its own, too.
+            found = [CHUNKS.findall(f" {text}") if text else [] for text in part["text"].to_pylist()]
+            last = np.cumsum([0, *map(len, found)])
+            place = np.arange(last[-1]) - np.repeat(last[:-1], np.diff(last))
+            keys = np.repeat(np.asarray(part["draw"]).view(np.uint64), np.diff(last)) ^ place.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+            values, ends = known.encode([word for words in found for word in words], keys)
+            tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[last].astype(np.int32)), pa.array(values))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], tokens], names=["doc_id", "text", "tokens"])
+
+
+def _drawn(docs: DataFrame, seed: int) -> DataFrame:
+    """doc_id, text, and draw: what decides about the merges in this text."""
+    return docs.select(F.col("doc_id").cast("long"), "text").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
@@ -160,8 +259,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, se
 
     Repeated rows are encoded alike; other columns are dropped.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _encode(batches, vocabulary, dropout, seed), "doc_id long, text string, tokens array<int>")
+    return _drawn(docs, seed).mapInArrow(
+        lambda batches: _encode(batches, vocabulary, dropout), "doc_id long, text string, tokens array<int>")
 
 
 def decode_tokens(tokens: np.ndarray, vocabulary: Vocabulary) -> str:
@@ -182,16 +281,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.drop("decoded").mapInArrow(lambda batches: _decode(batches, vocabulary), schema)
 
 
-def _encode_and_compare(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dropout: float, seed: int) -> Iterator[pa.RecordBatch]:
-    for batch in _decode(_encode(batches, vocabulary, dropout, seed), vocabulary):
+def _encode_and_compare(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, dropout: float) -> Iterator[pa.RecordBatch]:
+    for batch in _decode(_encode(batches, vocabulary, dropout), vocabulary):
         lossless = pc.equal(batch["decoded"], pc.fill_null(batch["text"], ""))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["tokens"], lossless], names=["doc_id", "tokens", "lossless"])
 
 
 def token_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Encode, decode again and compare: doc_id, tokens, n_tokens, lossless. Rows are treated as by encode."""
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _encode_and_compare(batches, vocabulary, dropout, seed), "doc_id long, tokens array<int>, lossless boolean"
+    return _drawn(docs, seed).mapInArrow(
+        lambda batches: _encode_and_compare(batches, vocabulary, dropout), "doc_id long, tokens array<int>, lossless boolean"
     ).select("doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), "lossless")
 
 

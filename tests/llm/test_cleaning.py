@@ -273,3 +273,16 @@ def test_without_dropout_pieces_equal_the_librarys(vocabulary):
 def test_dropout_follows_the_seed(vocabulary):
     cut = lambda seed: [pieces.encode_word(word, vocabulary, 0.3, seed) for word in TEXTS[-1].split(" ")]
     assert cut(1) == cut(1) and cut(1) != cut(2)
+
+
+def test_every_occurrence_of_a_word_is_drawn_anew(spark, vocabulary):
+    word, times = " international", 3000
+    docs = spark.createDataFrame([(i, (word * times)[1:]) for i in range(2)], "doc_id long, text string")
+    whole, merges = pieces.merge_word(word, vocabulary)
+    first, second = (r["tokens"] for r in pieces.encode(docs, vocabulary, 0.1).orderBy("doc_id").collect())
+    assert first != second
+    starts = [i for i, token in enumerate(first) if vocabulary.spelled[token].startswith(b" ")]
+    found = Counter(tuple(first[a:b]) for a, b in zip(starts, [*starts[1:], len(first)], strict=True))
+    assert sum(found.values()) == times and len(found) > 10
+    # Skipping a merge can still lead to the usual pieces by another way.
+    assert found[tuple(whole)] / times > 0.9 ** merges - 0.04
