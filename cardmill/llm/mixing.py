@@ -76,7 +76,7 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0,
     rates = repetition_rates(docs, weights, size).select(F.col("source_key").alias(key), F.col("rate").alias(rate))
     # Unless there are very many sources, documents need not be dealt out by source.
     rates = bounded_broadcast(kept(rates))
-    drawn = poisson(F.col(rate), F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce(F.substring("text", 1, 64), F.lit("")))
+    drawn = poisson(F.col(rate), F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("text", F.lit("")))
     copies = (docs.withColumn(key, F.to_json(F.struct("source"))).join(rates, key)
               .withColumn(copy, drawn).where(F.col(copy) > 0)
               .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy)))))

@@ -138,6 +138,11 @@ def test_mix_meets_target_weights(spark):
     assert mixing.mix(docs.limit(0)).count() == 0 and mixing.mix(docs, {}).count() == 0
 
 
+def test_texts_that_open_alike_are_drawn_apart(spark):
+    docs = spark.range(300).selectExpr("cast(null as long) as doc_id", "concat(repeat('same opening ', 10), id) as text", "'s' as source")
+    assert 0 < mixing.mix(docs).select("text").distinct().count() < 300
+
+
 def test_poisson_draws(spark):
     for mean in (0.0, 0.3, 4.0, 60.0):
         drawn = spark.range(20000).select(mixing.poisson(F.lit(mean), F.col("id")).alias("n"))
