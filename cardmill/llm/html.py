@@ -34,7 +34,10 @@ SENTENCE_END = re.compile(r"[.!?。؟।][\"'”»)]?(?:\s|$)")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param track".split())
 #: Elements whose content is not text of the page.
-SKIPPED = {name: re.compile(rf"</{name}\s*/?>|</{name}\s[^>]*>", re.I) for name in ("iframe", "noembed", "noframes", "script", "style", "template", "textarea", "title", "svg", "math")}
+SKIPPED = {name: re.compile(rf"</{name}\s*/?>|</{name}\s[^>]*>", re.I) for name in ("iframe", "noembed", "noframes", "script", "style", "template", "textarea", "title")}
+#: Formulas and drawings belong to the text around them, and so does all markup in them; these parts of theirs are words apart.
+EMBEDDED = frozenset(("math", "svg"))
+APART = frozenset("text desc mtd foreignobject div p li td th".split())
 #: Elements that end when a sibling of these names begins, and those that such a search does not leave.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 #: Probabilities of the root's states before looking at the page.
@@ -76,6 +79,7 @@ def parse(html: str) -> Page:
         if in_link:
             page.linked[stack[-1]] += len(text)
 
+    embedded = 0
     while at < size:
         match = MARKUP.search(html, at)
         if not match:
@@ -92,11 +96,18 @@ def parse(html: str) -> Page:
             if not ends and not attributes.endswith("/"):
                 end = SKIPPED[tag].search(html, at)
                 at = end.end() if end else size
-        elif tag == "br":
+        elif tag == "br" or embedded and tag in APART:
             add(" ")
+        elif tag in EMBEDDED:
+            if ends:
+                embedded = max(embedded - 1, 0)
+            elif not attributes.endswith("/"):
+                embedded += 1
         elif tag in INLINE:
             if tag == "a":
                 in_link = 0 if ends else len(stack)
+        elif embedded:
+            continue
         elif tag in ("html", "body") and (ends or tag == "html"):
             if not ends:
                 page.attributes[0] = attributes

@@ -84,6 +84,12 @@ def test_main_text_of_typical_pages():
     assert html.main_text(page, html.default_model()) == "A & B\nFirst boldness. Next.\nSecond, unclosed é."
 
 
+def test_formulas_and_drawings_stay_in_their_block():
+    page = html.parse("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold, as in <svg><title>no</title><style>g{}</style><path d='M0'/>"
+                      "<text>left</text><text>right</text></svg> here.</p><p>Next.</p>")
+    assert [" ".join("".join(parts).split()) for _, parts in page.blocks] == ["Let x=2 hold, as in left right here.", "Next."]
+
+
 def test_held_out_pages():
     """Pages of another seed: the states of text blocks are found again."""
     right = total = 0
