@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardmill import rules
 from cardmill.operators.compaction import compact_entries, compaction_targets, mark_compacted
+from cardmill.operators.discounts import cards_in_line
 from cardmill.operators.tiers import merge_tiers, merged_card_id, tier_award as award
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
@@ -126,3 +127,24 @@ def merge_card_spellings(spark: SparkSession, tables_dir: str, as_of: datetime =
     run_card_merge(read_path(spark, table_path(tables_dir, "ledger"), "ledger"),
                    read_path(spark, table_path(tables_dir, "tiers"), "tiers"), ledger, tiers, as_of)
     return tiers.read()
+
+
+def run_tier_roll_out(ledger: DataFrame, tiers: DataFrame, cards: DataFrame, new_tiers: TableVersions, new_cards: TableVersions,
+                      as_of: datetime) -> DataFrame:
+    """Award the tier, then write all card records with their card's central percent; returns the records that change.
+
+    Both tables go to new versions, tiers first. A second run on them changes nothing.
+    """
+    label = f"roll-out-{as_of:%Y%m%dT%H%M%S}"
+    new_tiers.commit(label, new_tiers.write(award(ledger, tiers, as_of), label))
+    in_line = cards_in_line(cards, new_tiers.read())
+    new_cards.commit(label, new_cards.write(in_line, label))
+    return in_line.filter("old_percent <> percent").withColumnRenamed("percent", "new_percent")
+
+
+def roll_out_tiers(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Card records in the shops' checkout systems that did not grant the central discount yet."""
+    run = new_run_dir(spark, "tier-roll-out")
+    return run_tier_roll_out(*(read_path(spark, table_path(tables_dir, name), name) for name in ("ledger", "tiers", "cards")),
+                             TableVersions(spark, f"{run}/tiers", "tiers"), TableVersions(spark, f"{run}/cards", "cards"), as_of
+                             ).select("shop_id", "card_ref", "card_id", "old_percent", "new_percent")

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from cardmill import rules
 from cardmill.operators import card_use as cu
 from cardmill.operators import cheques as ch
+from cardmill.operators import discounts as ds
+from cardmill.operators import downtime as dt
+from cardmill.operators import households as hh
 from cardmill.operators import ledger as lg
 from cardmill.operators import quality as qa
 from cardmill.operators import receipts as rc
 from cardmill.operators import registry as rg
+from cardmill.operators import shifts as sh
 from cardmill.operators import spend as sp
 from cardmill.operators import tiers as tr
 from cardmill.operators import windows as wn
@@ -263,3 +267,33 @@ def shop_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def return_share_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.return_share_by_shop(read_receipt_tables(spark, tables_dir))
+
+
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cu.card_events(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir))
+
+
+def card_households(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of cards that are used together, to address a family once."""
+    return hh.card_households(_events(spark, tables_dir))
+
+
+def discount_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The discount each card was entitled to at each purchase, to check what tills granted."""
+    changes = ds.discount_changes(read_table(spark, tables_dir, "ledger"), read_table(spark, tables_dir, "tiers"))
+    return ds.discount_in_force(_events(spark, tables_dir), changes)
+
+
+def shop_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each shop could not be synced."""
+    return dt.shop_downtime(read_table(spark, tables_dir, "sync_outcomes"))
+
+
+def shop_spend_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady spend per shop; a new one begins where the level changed for good."""
+    return sh.shop_spend_shifts(_events(spark, tables_dir))
+
+
+def spend_by_every_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card spend by layout, shop and month with all totals, for drilling down."""
+    return sp.spend_by_every_level(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir))

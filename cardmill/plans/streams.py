@@ -14,7 +14,9 @@ from cardmill.operators.receipts import RECEIPT_ROWS_SQL
 from cardmill.session import new_run_dir
 from cardmill.sources.tables import read_cheque_tables, read_receipt_tables, read_table
 from cardmill.streaming.accruals import AccrualSources, accrual_totals, run_accruals
+from cardmill.streaming.assembly import ReceiptStreams, read_assembled, start_assembly
 from cardmill.streaming.tiers import run_tier_stream
+from cardmill.streaming.trips import run_trip_stream
 
 ARRIVAL_FILES = 4
 
@@ -57,6 +59,23 @@ def stream_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
                            halt_after_batch=1)
 
 
+def stream_shopping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopping trips after all closings have streamed in, with one restart on the way."""
+    run = new_run_dir(spark, "stream-trips")
+    sources = _sources(spark, tables_dir, run)
+    run_trip_stream(spark, sources, run, max_files_per_trigger=1, halt_after_batch=1)
+    return run_trip_stream(spark, sources, run, max_files_per_trigger=1)
+
+
+def stream_receipt_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted receipts assembled from four streams, each of which arrives in an order of its own."""
+    run = new_run_dir(spark, "stream-assembly")
+    orders = {"receipt_headers": "receipt_id", "receipt_subtotals": "amount", "receipt_footers": "closed_at", "receipt_discounts": "card_id"}
+    streams = ReceiptStreams(*(stage_arrivals(spark, tables_dir, table, order, f"{run}/arrivals/{table}", files=2) for table, order in orders.items()))
+    start_assembly(spark, streams, f"{run}/receipts", f"{run}/checkpoint", files_per_batch=1).awaitTermination()
+    return read_assembled(spark, f"{run}/receipts")
+
+
 # The totals the accrual streams end with, stated in SQL for DuckDB over the raw tables.
 STREAM_ACCRUALS_SQL = f"""
 SELECT shop_id, card_id, CAST(SUM(value) AS DECIMAL(28, 5)) AS amount FROM (

@@ -57,6 +57,8 @@ RECEIPT_ARRIVALS = _struct(("shop_id", INT), ("till_id", INT), ("receipt_id", LO
 CHEQUE_ARRIVALS = _struct(("shop_id", INT), ("cheque_id", LONG), ("arrived_at", TS))
 EXTRACT_RUNS = _struct(("shop_id", INT), ("kind", STR), ("ran_at", TS))
 
+TRIP_PARTS = _struct(("card_id", STR), ("shop_id", INT), ("started_at", TS), ("ended_at", TS), ("purchases", LONG), ("amount", BALANCE))
+
 TABLES: dict[str, T.StructType] = {
     "shops": SHOPS,
     "receipt_headers": RECEIPT_HEADERS,
@@ -74,6 +76,7 @@ TABLES: dict[str, T.StructType] = {
     "receipt_arrivals": RECEIPT_ARRIVALS,
     "cheque_arrivals": CHEQUE_ARRIVALS,
     "extract_runs": EXTRACT_RUNS,
+    "trip_parts": TRIP_PARTS,
 }
 
 RECEIPT_TABLES = ("receipt_headers", "receipt_subtotals", "receipt_footers", "receipt_discounts")

@@ -10,7 +10,9 @@ Totals are not truncated, so they do not depend on batch boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -70,20 +72,33 @@ def cheques_for_batch(tables: ChequeTables, cheques: DataFrame) -> ChequeTables:
     if lo is None:
         return tables._replace(cheques=cheques)
     in_shops = F.col("shop_id").isin(shops)
-    return ChequeTables(cheques, tables.lines.filter(in_shops & F.col("cheque_id").between(lo, hi)),
-                        tables.line_discounts.filter(in_shops), tables.cards.filter(in_shops))
+    lines = tables.lines.filter(in_shops & F.col("cheque_id").between(lo, hi))
+    _, first, last = _id_range(lines.join(cheques.select("shop_id", "cheque_id"), ["shop_id", "cheque_id"], "left_semi"), "line_id")
+    discounts = tables.line_discounts.filter(in_shops & F.col("line_id").between(first, last) if first is not None else F.lit(False))
+    return ChequeTables(cheques, lines, discounts, tables.cards.filter(in_shops))
 
 
 def _stamp(totals: DataFrame) -> DataFrame:
     return totals.select("card_id", "amount", "shop_id", F.localtimestamp().alias("batch_ts"))
 
 
+class Summaries(NamedTuple):
+    """What a micro-batch of closings adds to the store, per layout."""
+
+    of_receipts: Callable[[ReceiptTables], DataFrame]
+    of_cheques: Callable[[ChequeTables], DataFrame]
+
+
+LEDGER_ENTRIES = Summaries(lambda tables: _stamp(receipt_totals_full(tables)), lambda tables: _stamp(cheque_totals_full(tables)))
+
+
 def start_accruals(spark: SparkSession, sources: AccrualSources, store: KeyedAppends, checkpoint_dir: str,
-                   max_files_per_trigger: int | None = None, halt_after_batch: int | None = None
-                   ) -> list[StreamingQuery]:
+                   max_files_per_trigger: int | None = None, halt_after_batch: int | None = None,
+                   summaries: Summaries = LEDGER_ENTRIES) -> list[StreamingQuery]:
     """Start the two accrual streams (receipts, cheques), processing what is available now.
 
-    Entries are stamped with the time their micro-batch ran.
+    Each micro-batch's closings are summed up and appended to the store; ledger entries
+    are stamped with the time their micro-batch ran.
     `halt_after_batch` stops each stream right after appending that batch.
     """
     def read(path: str, schema) -> DataFrame:
@@ -93,14 +108,12 @@ def start_accruals(spark: SparkSession, sources: AccrualSources, store: KeyedApp
         return reader.parquet(path)
 
     def receipts_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = receipt_totals_full(receipts_for_batch(sources.receipts, batch))
-        store.append(_stamp(totals), f"receipts-{batch_id}")
+        store.append(summaries.of_receipts(receipts_for_batch(sources.receipts, batch)), f"receipts-{batch_id}")
         if halt_after_batch is not None and batch_id >= halt_after_batch:
             raise StreamHalted(f"receipt accruals stopped after batch {batch_id}")
 
     def cheques_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = cheque_totals_full(cheques_for_batch(sources.cheques, batch))
-        store.append(_stamp(totals), f"cheques-{batch_id}")
+        store.append(summaries.of_cheques(cheques_for_batch(sources.cheques, batch)), f"cheques-{batch_id}")
         if halt_after_batch is not None and batch_id >= halt_after_batch:
             raise StreamHalted(f"cheque accruals stopped after batch {batch_id}")
 
@@ -139,12 +152,11 @@ def accrual_totals(store: KeyedAppends) -> DataFrame:
 
 
 def run_accruals(spark: SparkSession, sources: AccrualSources, root: str, max_files_per_trigger: int | None = None,
-                 halt_after_batch: int | None = None) -> KeyedAppends:
-    """Run both accrual streams to the end of their input; the entries land below `root`."""
-    store = KeyedAppends(spark, f"{root}/ledger", by_shop=True)
+                 halt_after_batch: int | None = None, summaries: Summaries = LEDGER_ENTRIES, table: str = "ledger") -> KeyedAppends:
+    """Run both accrual streams to the end of their input; what they add lands below `root`."""
+    store = KeyedAppends(spark, f"{root}/{table}", table, by_shop=True)
     ok = await_streams(start_accruals(spark, sources, store, f"{root}/checkpoints", max_files_per_trigger,
-                                      halt_after_batch))
+                                      halt_after_batch, summaries))
     if not ok and halt_after_batch is None:
         raise RuntimeError("an accrual stream failed")
     return store
-
