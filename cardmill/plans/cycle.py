@@ -2,9 +2,9 @@
 
 One cycle is one batch job for the whole chain. Its state - ledger, registry and
 tiers - lives in versions committed together: a cycle reads the last committed
-state, writes the new ledger (new segments and a new manifest), then the
-registry, then the tiers, each to a fresh folder, and commits the three at the end. A cycle stopped after any write leaves
-the committed state untouched, so running it again with the same as_of starts
+state, writes the new ledger (Parquet with a folder per shop), then the registry,
+then the tiers, each to a fresh place, and commits the three at the end. A cycle
+stopped after any write leaves the committed state untouched, so running it again with the same as_of starts
 from the same inputs and produces exactly the uninterrupted result; a complete
 second run with the same as_of finds no new events and changes no balance.
 
@@ -48,14 +48,13 @@ from cardmill.operators.extracts import (
 )
 from cardmill.operators.ledger import card_balances, shop_card_balances
 from cardmill.operators.receipts import RECEIPT_ROWS_SQL
-from cardmill.operators.registry import apply_sync_outcomes, shops_in_play
+from cardmill.operators.registry import apply_sync_outcomes, bounded_broadcast, for_shops, shops_in_play
 from cardmill.operators.tiers import moved_balances, qualifying_balances, upsert_tiers
 from cardmill.plans.maintenance import RunHalted
 from cardmill.schemas import BALANCE, SYNC_OUTCOMES
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
-from cardmill.sources.segments import SegmentedLedger, replace_shops
-from cardmill.sources.store import CommitLog
+from cardmill.sources.store import CommitLog, write_by_shop
 from cardmill.sources.tables import read_cheque_tables, read_path, read_receipt_tables, read_table, table_path
 
 AS_OF = rules.DEFAULT_AS_OF
@@ -68,24 +67,19 @@ BALANCES = T.StructType([T.StructField("card_id", T.StringType(), True),
 class SyncState:
     """Committed ledger, registry and tiers; the seed tables until the first commit.
 
-    The ledger is kept as segments plus a per-shop manifest (see
-    `cardmill.sources.segments`), so a cycle writes only the entries it adds and
-    the entries of the shops it compacts; the registry and tiers are small and are
-    written whole.
+    Each commit names a folder that holds them whole, so a reader needs nothing but Parquet.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str):
         self.spark = spark
         self.log = CommitLog(spark, root)
         self.seed = {name: table_path(seed_dir, name) for name in STATE_TABLES}
-        self.segments = SegmentedLedger(spark, f"{root}/segments", self.seed["ledger"])
 
     def current(self) -> dict[str, str]:
         folder = self.log.latest()[1]
         if folder is None:
             return dict(self.seed)
-        return {"ledger": f"{folder}/manifest", "shops": f"{folder}/shops", "tiers": f"{folder}/tiers",
-                "balances": f"{folder}/balances", "outcomes": f"{folder}/outcomes"}
+        return {name: f"{folder}/{name}" for name in (*STATE_TABLES, "balances", "outcomes")}
 
     def begin(self, as_of: datetime) -> str:
         return self.log.new_path(f"cycle-{as_of:%Y%m%dT%H%M%S}")
@@ -93,14 +87,8 @@ class SyncState:
     def commit(self, as_of: datetime, folder: str) -> None:
         self.log.commit(f"cycle-{as_of:%Y%m%dT%H%M%S}", folder)
 
-    def manifest(self, paths: dict[str, str] | None = None) -> DataFrame:
-        paths = paths or self.current()
-        if paths["ledger"] == self.seed["ledger"]:
-            return self.segments.seed_manifest()
-        return self.segments.read_manifest(paths["ledger"])
-
     def ledger(self, paths: dict[str, str] | None = None) -> DataFrame:
-        return self.segments.read(self.manifest(paths))
+        return read_path(self.spark, (paths or self.current())["ledger"], "ledger")
 
     def shops(self, paths: dict[str, str] | None = None) -> DataFrame:
         return read_shops(self.spark, (paths or self.current())["shops"])
@@ -153,7 +141,7 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     paths = state.current()
     tiers = state.tiers(paths)
     shops = keep(state.shops(paths))
-    manifest = keep(state.manifest(paths))
+    ledger = state.ledger(paths)
     out = state.begin(as_of)
     written: dict[str, str] = {}
 
@@ -173,37 +161,29 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     unreachable, extract_fails, compaction_fails = (faulty(step) for step in FAULT_STEPS)
     in_play = shops_in_play(shops).select("shop_id")
 
-    # 1. The extract batch becomes a segment of its own; full extracts replace their
-    #    shops' pairings, deltas add one.
+    # 1. The extracted entries are written once, as the registry, the balances and the
+    #    ledger all need them.
     due = keep(extract_plan(shops, as_of).join(unreachable, "shop_id", "left_anti"))
     plan = keep(due.join(extract_fails, "shop_id", "left_anti"))
     extracted_entries = entries_from_history(history, plan, as_of) if history is not None else extract_entries(
         read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
         plan, as_of, closed="right", bound_full=True, truncate_deltas=True)
-    entries_segment = state.segments.write_segment(extracted_entries)
-    entries = state.segments.read_segment(entries_segment)
-    # Rows per shop in the batch: they move the registry and pair shops with the segment.
+    extracted_entries.write.mode("errorifexists").parquet(f"{out}/entries")
+    entries = read_path(spark, f"{out}/entries", "ledger")
     counts = keep(entries.groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows")))
-    replaced = plan.filter(F.col("step") == FULL).select("shop_id")
-    entry_pairs = counts.select("shop_id", F.lit(entries_segment).alias("segment"))
-    extracted_manifest = keep(replace_shops(manifest, replaced, entry_pairs))
+    replaced = keep(plan.filter(F.col("step") == FULL).select("shop_id"))
 
     # Balances move by the new entries and by the old entries the full extracts replace.
-    removed = state.segments.read_shops(manifest, replaced)
-    balances = moved_balances(state.balances(paths), entries, removed)
+    balances = moved_balances(state.balances(paths), entries, for_shops(ledger, replaced))
 
-    # 2. Registry after the extracts; 3. compaction on that registry rewrites only the
-    #    compacted shops' entries, into one more segment.
+    # 2. Registry after the extracts; 3. compaction on that registry.
     extracted = keep(apply_extract_outcomes(shops, plan, counts, as_of))
     failed = due.join(extract_fails, "shop_id", "left_semi").select("shop_id")
     to_compact = keep(compaction_targets(extracted, as_of, offset_seconds=0)
                       .join(unreachable, "shop_id", "left_anti").join(failed, "shop_id", "left_anti"))
     targets = keep(to_compact.join(compaction_fails, "shop_id", "left_anti"))
-    new_manifest = extracted_manifest
-    if not targets.isEmpty():
-        compacted = state.segments.read_shops(extracted_manifest, targets)
-        compacted_segment = state.segments.write_segment(compact_entries(compacted, targets))
-        new_manifest = replace_shops(extracted_manifest, targets, state.segments.pairs(compacted_segment))
+    remaining = ledger.join(bounded_broadcast(replaced), "shop_id", "left_anti").select(*ledger.columns)
+    new_ledger = compact_entries(remaining.unionByName(entries), targets)
 
     wrote = F.when(F.coalesce("rows", F.lit(0)) == 0, "no_rows").when(F.col("step") == FULL, "full_written").otherwise("delta_written")
     busy = due.select("shop_id").unionAll(to_compact.select("shop_id")).unionAll(unreachable)
@@ -214,8 +194,8 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
         logged(targets, "compacted", F.col("stamp")),
         logged(in_play.join(busy, "shop_id", "left_anti"), "nothing_due"))))
 
-    written["ledger"] = f"{out}/manifest"
-    new_manifest.coalesce(1).write.mode("errorifexists").parquet(written["ledger"])
+    written["ledger"] = f"{out}/ledger"
+    write_by_shop(new_ledger, written["ledger"])
     balances.write.mode("errorifexists").parquet(f"{out}/balances")
     outcomes.coalesce(1).write.mode("errorifexists").parquet(f"{out}/outcomes")
     halt("ledger")
@@ -231,20 +211,6 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     return out
 
 
-def consolidate_ledger(state: SyncState, as_of: datetime) -> str:
-    """Rewrite the committed ledger as a single segment and commit it with the unchanged
-    registry, tiers, balances and outcomes. A maintenance job of its own: cycles only add
-    segments, and reading slows down as these collect superseded rows."""
-    paths, out = state.current(), state.begin(as_of)
-    state.segments.consolidate(state.manifest(paths)).coalesce(1).write.mode("errorifexists").parquet(f"{out}/manifest")
-    state.shops(paths).coalesce(1).write.mode("errorifexists").parquet(f"{out}/shops")
-    state.tiers(paths).write.mode("errorifexists").parquet(f"{out}/tiers")
-    state.balances(paths).write.mode("errorifexists").parquet(f"{out}/balances")
-    state.outcomes(paths).coalesce(1).write.mode("errorifexists").parquet(f"{out}/outcomes")
-    state.commit(as_of, out)
-    return out
-
-
 def _one_cycle(spark: SparkSession, tables_dir: str, as_of: datetime, faults: DataFrame | None = None) -> SyncState:
     state = SyncState(spark, new_run_dir(spark, "sync"), tables_dir)
     run_sync_cycle(spark, state, tables_dir, as_of, faults=faults)

@@ -1,12 +1,10 @@
 """Ledger compaction and the tier award as jobs that write new versions of their tables.
 
-A compaction writes the compacted ledger to a new location, never over the one
-it reads, and only then the registry. The ledger is segmented: the compacted
-shops' entries go to one new segment and a new manifest points every shop at its
-segment, so untouched shops are not rewritten. A run stopped between the two
-writes and run again on the written ledger with the unchanged registry reaches
-the same ledger: compacted entries are stamped after the high-water mark, so a
-second pass finds nothing left to sum.
+A compaction writes the compacted ledger, a folder per shop, to a new location, never
+over the one it reads, and only then the registry. A run stopped between the two writes
+and run again on the written ledger with the unchanged registry reaches the same ledger:
+compacted entries are stamped after the high-water mark, so a second pass finds nothing
+left to sum.
 """
 
 from __future__ import annotations
@@ -22,8 +20,7 @@ from cardmill.operators.discounts import cards_in_line
 from cardmill.operators.tiers import merge_tiers, merged_card_id, tier_award as award
 from cardmill.session import new_run_dir
 from cardmill.sources.registry import read_shops
-from cardmill.sources.segments import SegmentedLedger, replace_shops
-from cardmill.sources.store import TableVersions
+from cardmill.sources.store import TableVersions, write_by_shop
 from cardmill.sources.tables import read_path, table_path
 
 AS_OF = rules.DEFAULT_AS_OF
@@ -38,24 +35,16 @@ class RunHalted(RuntimeError):
         self.written = written
 
 
-def run_compaction(spark: SparkSession, segments: SegmentedLedger, manifest: DataFrame, shops_path: str,
-                   out_dir: str, as_of: datetime, offset_seconds: int = 2,
-                   halt_after: str | None = None) -> dict[str, str]:
-    """Compact the due shops of a segmented ledger; write its new manifest, then the registry.
+def run_compaction(spark: SparkSession, ledger_path: str, shops_path: str, out_dir: str, as_of: datetime,
+                   offset_seconds: int = 2, halt_after: str | None = None) -> dict[str, str]:
+    """Compact the ledger of the due shops; write it, then the registry. Returns the locations written.
 
-    Only the compacted shops' entries are rewritten, into one new segment; every
-    other shop keeps pointing at the segment it was in. Returns the locations
-    written. `halt_after='ledger'` stops between the two writes.
+    `halt_after='ledger'` stops between the two writes.
     """
     shops = read_shops(spark, shops_path)
     targets = compaction_targets(shops, as_of, offset_seconds)
-    new_manifest = manifest
-    if not targets.isEmpty():
-        due = segments.read_shops(manifest, targets)
-        compacted = segments.write_segment(compact_entries(due, targets))
-        new_manifest = replace_shops(manifest, targets, segments.pairs(compacted))
-    written = {"ledger": f"{out_dir}/manifest"}
-    new_manifest.coalesce(1).write.mode("errorifexists").parquet(written["ledger"])
+    written = {"ledger": f"{out_dir}/ledger"}
+    write_by_shop(compact_entries(read_path(spark, ledger_path, "ledger"), targets), written["ledger"])
     if halt_after == "ledger":
         raise RunHalted("ledger", written)
     written["shops"] = f"{out_dir}/shops"
@@ -63,40 +52,31 @@ def run_compaction(spark: SparkSession, segments: SegmentedLedger, manifest: Dat
     return written
 
 
-def _seeded(spark: SparkSession, tables_dir: str, run: str) -> tuple[SegmentedLedger, DataFrame]:
-    segments = SegmentedLedger(spark, f"{run}/segments", table_path(tables_dir, "ledger"))
-    return segments, segments.seed_manifest()
+def _compacted(spark: SparkSession, tables_dir: str, as_of: datetime) -> dict[str, str]:
+    return run_compaction(spark, table_path(tables_dir, "ledger"), table_path(tables_dir, "shops"), new_run_dir(spark, "compaction"), as_of)
 
 
 def compact_ledger(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The ledger after compacting every due shop, read back from its new manifest."""
-    run = new_run_dir(spark, "compaction")
-    segments, manifest = _seeded(spark, tables_dir, run)
-    written = run_compaction(spark, segments, manifest, table_path(tables_dir, "shops"), f"{run}/v1", as_of)
-    return segments.read(segments.read_manifest(written["ledger"]))
+    """The ledger after compacting every due shop, read back from its new location."""
+    return read_path(spark, _compacted(spark, tables_dir, as_of)["ledger"], "ledger")
 
 
 def compact_ledger_shops(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The registry after compaction, read back from its new location."""
-    run = new_run_dir(spark, "compaction")
-    segments, manifest = _seeded(spark, tables_dir, run)
-    written = run_compaction(spark, segments, manifest, table_path(tables_dir, "shops"), f"{run}/v1", as_of)
-    return read_shops(spark, written["shops"])
+    return read_shops(spark, _compacted(spark, tables_dir, as_of)["shops"])
 
 
 def compact_ledger_restart(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Compaction stopped between its ledger and registry writes, then run again on what
     was written and the unchanged registry; returns the final ledger."""
     run = new_run_dir(spark, "compaction-restart")
-    segments, manifest = _seeded(spark, tables_dir, run)
     shops_path = table_path(tables_dir, "shops")
     try:
-        run_compaction(spark, segments, manifest, shops_path, f"{run}/v1", as_of, halt_after="ledger")
+        run_compaction(spark, table_path(tables_dir, "ledger"), shops_path, f"{run}/v1", as_of, halt_after="ledger")
         raise AssertionError("the first run was expected to stop after its ledger write")
     except RunHalted as halted:
-        left = segments.read_manifest(halted.written["ledger"])
-    written = run_compaction(spark, segments, left, shops_path, f"{run}/v2", as_of)
-    return segments.read(segments.read_manifest(written["ledger"]))
+        left = halted.written["ledger"]
+    return read_path(spark, run_compaction(spark, left, shops_path, f"{run}/v2", as_of)["ledger"], "ledger")
 
 
 def tier_award(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:

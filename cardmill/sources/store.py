@@ -41,15 +41,21 @@ def _slug(key: str) -> str:
 
 
 def write_clustered(df: DataFrame, path: str, order: tuple[str, ...] = ()) -> None:
-    """Write a table clustered by shop: range-partitioned and sorted on (shop_id, *order).
+    """Write a batch with each shop's rows side by side, sorted on (shop_id, *order).
 
-    Range partitioning splits a hot shop over several tasks, so no task holds a
-    third of the data, while every file covers a contiguous run of shops; the
-    Parquet min/max statistics then let a shop filter skip whole files and row
-    groups without a folder per shop.
+    The rows are hashed by shop, so the input is computed once; adaptive execution splits
+    a hot shop over several tasks and puts small ones together. Sorted rows let a shop
+    filter skip row groups without a folder per shop in every small batch.
     """
-    cols = ("shop_id", *order)
-    df.repartitionByRange(*cols).sortWithinPartitions(*cols).write.mode("errorifexists").parquet(path)
+    df.hint("rebalance", "shop_id").sortWithinPartitions("shop_id", *order).write.mode("errorifexists").parquet(path)
+
+
+def write_by_shop(df: DataFrame, path: str) -> None:
+    """Write a whole table with a folder per shop, so that Spark reads only the shops asked for.
+
+    Rows are gathered as for a clustered batch, so a shop has few files.
+    """
+    df.hint("rebalance", "shop_id").write.mode("errorifexists").partitionBy("shop_id").parquet(path)
 
 
 class CommitLog:
@@ -176,7 +182,7 @@ class TableVersions:
         path = self.log.new_path(label)
         columns = TABLES[self.table].fieldNames()
         if self.by_shop:
-            write_clustered(df.select(*columns), path, ("card_id", "batch_ts") if self.table == "ledger" else ())
+            write_by_shop(df.select(*columns), path)
         else:
             df.select(*columns).write.mode("errorifexists").parquet(path)
         return path

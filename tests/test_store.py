@@ -10,7 +10,7 @@ import pytest
 from cardmill import schemas
 from cardmill.operators.ledger import shop_card_balances
 from cardmill.operators.registry import apply_sync_outcomes
-from cardmill.plans.cycle import SyncState, consolidate_ledger, replay_cycles, run_sync_cycle
+from cardmill.plans.cycle import SyncState, replay_cycles, run_sync_cycle
 from cardmill.plans.extracts import run_dump
 from cardmill.plans.maintenance import RunHalted
 from cardmill.session import new_run_dir
@@ -18,6 +18,7 @@ from cardmill.sources.landing import LandingArea, land_tables
 from cardmill.sources.store import KeyedAppends, TableVersions
 from cardmill.sources.tables import read_table
 from tests.compare import rows_of
+from tests.test_plans import plan_text
 
 AS_OF = datetime(2026, 7, 1)
 
@@ -56,16 +57,13 @@ def test_a_cycle_stopped_after_any_write_reruns_to_the_same_state(spark, tiny, s
         assert sorted(rows_of(getattr(stopped, read)()), key=repr) == sorted(rows_of(getattr(whole, read)()), key=repr)
 
 
-def test_a_consolidated_ledger_holds_the_same_rows(spark, tiny):
-    scattered = SyncState(spark, new_run_dir(spark, "cycle-scattered"), tiny)
-    for day in (29, 30):
-        run_sync_cycle(spark, scattered, tiny, datetime(2026, 6, day))
-    parts = [scattered.ledger, scattered.shops, scattered.tiers, scattered.balances, scattered.outcomes]
-    assert scattered.manifest().select("segment").distinct().count() > 1
-    before = [sorted(rows_of(part()), key=repr) for part in parts]
-    consolidate_ledger(scattered, datetime(2026, 6, 30))
-    assert scattered.manifest().select("segment").distinct().count() == 1
-    assert [sorted(rows_of(part()), key=repr) for part in parts] == before
+def test_one_shop_of_the_ledger_is_read_from_its_own_folder(spark, tiny):
+    state = SyncState(spark, new_run_dir(spark, "cycle-pruning"), tiny)
+    run_sync_cycle(spark, state, tiny, AS_OF)
+    shop = state.ledger().filter("shop_id = 7")
+    text = plan_text(shop)
+    assert "PartitionFilters: [isnotnull(shop_id" in text and "card_id:string,amount:decimal(28,5),batch_ts:timestamp_ntz>" in text
+    assert shop.count() > 0
 
 
 def test_failed_shops_are_logged_and_left_alone(spark, tiny):
