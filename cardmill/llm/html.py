@@ -60,9 +60,12 @@ def parse(html: str) -> Page:
     """The block elements of a page; unclosed and misplaced tags are put right as browsers do."""
     page = Page([-1], ["html"], [""], [], [0])
     stack, last, in_link, at, size = [0], None, 0, 0, len(html)
+    still_open: Counter[str] = Counter()  # elements on the stack by tag, so that a stray end tag costs one look
+    last_tag_end = html.rfind(">")
 
     def close(depth: int) -> None:
         nonlocal last, in_link
+        still_open.subtract(page.tags[element] for element in stack[depth:])
         del stack[depth:]
         last = None
         if in_link > len(stack):
@@ -81,6 +84,9 @@ def parse(html: str) -> Page:
 
     embedded = 0
     while at < size:
+        if at > last_tag_end:  # no tag can follow, at most a comment without an end
+            add(html[at:].split("<!--", 1)[0])
+            break
         match = MARKUP.search(html, at)
         if not match:
             add(html[at:])
@@ -112,13 +118,13 @@ def parse(html: str) -> Page:
             if not ends:
                 page.attributes[0] = attributes
         elif ends:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in () if not still_open[tag] else range(len(stack) - 1, 0, -1):
                 if page.tags[stack[depth]] == tag:
                     close(depth)
                     break
         else:
             siblings = ENDED_BY.get(tag, ())
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(still_open[name] for name in ("p", *siblings)) else ():
                 name = page.tags[stack[depth]]
                 if name == "p" or name in siblings:
                     close(depth)
@@ -132,6 +138,7 @@ def parse(html: str) -> Page:
                 page.attributes.append(attributes)
                 page.linked.append(0)
                 stack.append(len(page.tags) - 1)
+                still_open[tag] += 1
     return page
 
 
