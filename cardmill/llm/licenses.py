@@ -10,10 +10,11 @@ bounded-error matching verifies the whole notice and counts its edits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -73,13 +74,22 @@ def _matcher(notices: tuple[tuple[str, str], ...]):
     return pieces, patterns
 
 
+def word_counter(text: str) -> Callable[[int], int]:
+    """How many blanks stand before a place in text; the text is gone through once, and only if asked."""
+    @cache
+    def blanks() -> np.ndarray:
+        return np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
+
+    return lambda at: int(np.searchsorted(blanks(), at))
+
+
 def find_phrases(text: str, phrases: dict[str, str]) -> list[tuple[str, int, int, int]]:
     """Every place where a phrase's words stand consecutively; text: words between single blanks."""
-    found = []
+    found, words_before = [], word_counter(text)
     for phrase, label in phrases.items():
         at = text.find(f" {phrase} ")
         while at >= 0:
-            first = text.count(" ", 0, at)
+            first = words_before(at)
             found.append((label, first, first + phrase.count(" "), 0))
             at = text.find(f" {phrase} ", at + len(phrase) + 1)
     return found
@@ -88,7 +98,7 @@ def find_phrases(text: str, phrases: dict[str, str]) -> list[tuple[str, int, int
 def find_notices(text: str, notices: tuple[tuple[str, str], ...]) -> tuple[list[tuple[str, int, int, int]], float]:
     """Notices with at most their allowed edits, and the best share of unaltered characters."""
     pieces, patterns = _matcher(notices)
-    found, tried, score = set(), set(), 0.0
+    found, tried, score, words_before = set(), set(), 0.0, word_counter(text)
     for end, (length, where) in pieces.iter(text):
         for number, offset in where:
             start = end + 1 - length - offset
@@ -99,7 +109,7 @@ def find_notices(text: str, notices: tuple[tuple[str, str], ...]) -> tuple[list[
             if match := pattern.search(text, max(0, start - edits), start + size + edits):
                 altered = sum(match.fuzzy_counts)
                 inner = match.group().strip(" ")
-                first = text.count(" ", 0, match.start() + match.group().find(inner)) - 1
+                first = words_before(match.start() + match.group().find(inner)) - 1
                 found.add((notices[number][1], max(0, first), max(0, first) + inner.count(" "), altered))
                 score = max(score, 1 - altered / size)
     return sorted(found, key=lambda x: (x[1], x[2], x[0])), score

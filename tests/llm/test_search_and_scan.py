@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 
@@ -114,3 +115,16 @@ def test_url_list_has_no_false_positives(spark):
     found = urls.judge_urls(every, listed).where("verdict = 'block'")
     assert {r["page_id"] for r in found.collect()} == set(range(0, 4000, 4))
     assert re.fullmatch(r"\d+", str(found.count()))
+
+
+def test_many_phrases_take_time_in_proportion_to_length():
+    began = time.monotonic()
+    text = f" {'mit license ' * 80_000}"
+    found = licenses.find_phrases(text, licenses.PHRASES)
+    assert len(found) == 80_000 and found[-1] == ("mit", 159_998, 159_999, 0)
+    licenses.find_notices(text, tuple(licenses.NOTICES.items()))
+    assert time.monotonic() - began < 40
+
+
+def test_signs_for_numbers_are_no_letters():
+    assert not any(map(language.LETTER.search, ("½ ²", "123", "_", ""))) and all(map(language.LETTER.search, ("é", "漢", "a1")))
