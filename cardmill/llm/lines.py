@@ -173,9 +173,9 @@ def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """doc_id, places: where (from 0) each document has lines of a class that began earlier."""
-    text = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    found = text.select("doc_id", "at", F.trim("line").alias("line")).where("line != ''").withColumn("line_id", F.xxhash64("line"))
+    """doc_id, whole, places: where (from 0) each text has lines of a class that began earlier; whole: the text's hash."""
+    text = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("whole"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    found = text.select("doc_id", "whole", "at", F.trim("line").alias("line")).where("line != ''").withColumn("line_id", F.xxhash64("line"))
     place = F.struct("doc_id", "at")
     different = kept(found.groupBy("line_id").agg(F.min(place).alias("first"), F.max(place).alias("last")))
     classes = connected_components(similar_lines(found.select("line_id", "line"), edits))
@@ -184,8 +184,8 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     linked = placed.where("component is not null")
     begins = linked.groupBy("component").agg(F.min("first").alias("begin"))
     repeated = alone.unionAll(linked.join(begins, "component").select("line_id", F.col("begin").alias("first")))
-    return (found.select("line_id", "doc_id", "at").join(repeated, "line_id").where(place != F.col("first"))
-            .groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    return (found.select("line_id", "doc_id", "whole", "at").join(repeated, "line_id").where(place != F.col("first"))
+            .groupBy("doc_id", "whole").agg(F.collect_set("at").alias("places")))
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -193,12 +193,14 @@ def without_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame
 
     The first line of each class, by doc_id and place, stays; blank lines always do, and
     so does the outer white space of the lines that stay. Null texts and rows without
-    doc_id are unchanged. Rows that repeat a doc_id count as one document. A document may
-    end up empty. Other columns stay as they are.
+    doc_id are unchanged. Rows that repeat a doc_id lose only lines of their own text. A
+    document may end up empty. Other columns stay as they are, but for an earlier n_removed.
     """
-    places = repeated_lines(docs, edits).select(F.col("doc_id").alias("_line_doc"), F.col("places").alias("_line_places")).hint("shuffle_hash")
+    docs = docs.drop("n_removed")
+    places = repeated_lines(docs, edits).select(
+        F.col("doc_id").alias("_line_doc"), F.col("whole").alias("_line_text"), F.col("places").alias("_line_places")).hint("shuffle_hash")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_line_places", at)), "\n")
-    joined = docs.join(places, docs["doc_id"] == places["_line_doc"], "left")
+    joined = docs.join(places, (docs["doc_id"] == places["_line_doc"]) & (F.xxhash64(docs["text"]) == places["_line_text"]), "left")
     changed = joined.withColumn("text", F.when(F.col("_line_places").isNull(), F.col("text")).otherwise(left))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("_line_places").isNull(), F.col("n_chars")).otherwise(F.char_length("text")))
