@@ -7,8 +7,9 @@ so an epoch's segmentation can be repeated exactly, while another seed gives ano
 Whatever is skipped, the pieces spell the same text: decoding returns it unchanged.
 
 Only the driver reads the vocabulary file. Merges never cross a blank or line end, as
-no piece does. A word's pieces depend only on which of its merges are skipped, so each
-worker keeps the segmentations it has met, and draws among them for many words at once.
+no piece does. Each worker remembers the pieces of the words it has met. A word some of
+whose merges are skipped is merged anew, many such words at a time: every step makes or
+skips the best merge of each.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import pairwise, repeat
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -36,7 +37,8 @@ CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 NO_MERGE = 1 << 30
-LONGEST_KEPT, MOST_KEPT = 48, 1 << 20  # characters, and segmentations in a worker's memory (about 250 MB)
+LONGEST_KEPT, MOST_KEPT = 48, 1 << 20  # characters of a word, and words in a worker's memory (about 200 MB)
+WIDTHS = (4, 6, 8, 10, 12, 16, 24, LONGEST_KEPT)  # words of similar length are merged together
 
 
 @dataclass(frozen=True)
@@ -92,12 +94,9 @@ def encode_word(word: str, vocabulary: Vocabulary, dropout: float, seed: int) ->
 
 def merge_word(word: str, vocabulary: Vocabulary, skipped: Collection[int] = ()) -> tuple[list[int], int]:
     """Piece ids of one chunk if the merges with the numbers in skipped are not made, and how many came up."""
-    if len(word) <= LONGEST_KEPT and BLANK not in word:
-        return _merge_short(word, vocabulary, skipped)
     # A blank is spelled by its sign; the sign itself, if a text has it, by its bytes.
-    parts = [c if c != BLANK else "" for c in word] if BLANK in word else list(word)
-    while " " in parts:
-        parts[parts.index(" ")] = BLANK
+    spelled = {" ": BLANK, BLANK: ""}
+    parts = [spelled.get(c, c) for c in word]
     size, ranks, number = len(parts), vocabulary.ranks, -1
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
     agenda = [(ranks[pair], i, pair) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in ranks and parts[i] and parts[i + 1]]
@@ -127,99 +126,143 @@ def merge_word(word: str, vocabulary: Vocabulary, skipped: Collection[int] = ())
         return [i for known in spelled for i in known], number + 1
 
 
-def _merge_short(word: str, vocabulary: Vocabulary, skipped: Collection[int]) -> tuple[list[int], int]:
-    """As merge_word; in a short word, looking through all pairs is faster than an agenda."""
-    parts, rank_of, number = list(word.replace(" ", BLANK)), vocabulary.ranks.get, -1
-    ranks = list(map(rank_of, map(str.__add__, parts, parts[1:]), repeat(NO_MERGE)))
-    while ranks and (best := min(ranks)) != NO_MERGE:
-        i = ranks.index(best)
-        number += 1
-        if number in skipped:
-            ranks[i] = NO_MERGE
-            continue
-        parts[i] = pair = parts[i] + parts.pop(i + 1)
-        del ranks[i]
-        if i < len(ranks):
-            ranks[i] = rank_of(pair + parts[i + 1], NO_MERGE)
-        if i:
-            ranks[i - 1] = rank_of(parts[i - 1] + pair, NO_MERGE)
-    ids = vocabulary.ids
-    try:
-        return [ids[part] for part in parts], number + 1
-    except KeyError:
-        return [i for part in parts for i in ([ids[part]] if part in ids else [vocabulary.byte_ids[b] for b in part.encode()])], number + 1
+class Merges:
+    """The vocabulary's merges as sorted arrays, to look up many pairs of neighbours at once.
 
+    Symbols are the piece ids, followed by characters that occur in pieces only; UNKNOWN
+    stands for all others.
+    """
 
-class WordPieces(dict):
-    """Words met lately, each with the number of its segmentation without skipped merges.
+    UNKNOWN = (1 << 20) - 1
+
+    def __init__(self, vocabulary: Vocabulary):
+        symbols, self.pieces = dict(vocabulary.ids), len(vocabulary.spelled)
+        for char in sorted(set("".join(vocabulary.ranks)) - symbols.keys()):
+            symbols[char] = self.pieces + len(symbols)
+        self.of_char = np.full(0x110000, self.UNKNOWN, np.int32)
+        for piece, symbol in symbols.items():
+            if len(piece) == 1 and piece != BLANK:
+                self.of_char[ord(piece)] = symbol
+        self.of_char[ord(" ")] = symbols.get(BLANK, self.UNKNOWN)
+        found = sorted((symbols[piece[:i]] << 20 | symbols[piece[i:]], rank, symbols[piece]) for piece, rank in vocabulary.ranks.items()
+                       for i in range(1, len(piece)) if piece[:i] in symbols and piece[i:] in symbols)
+        self.pairs, self.ranks, self.made = (np.array(x, kind) for x, kind in zip(
+            zip(*found, (1 << 60, NO_MERGE, 0), strict=True), (np.int64, np.int32, np.int32), strict=True))
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each pair's merge, and what it makes."""
+        pairs = left.astype(np.int64) << 20 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], NO_MERGE), self.made[at]
+
+    def apply(self, words: Sequence[str], keys: np.ndarray | None, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols of all words, one after the other, and how many each word has and how many merges came up.
+
+        keys: what decides about skipped merges, or None to skip none. Words have two characters or more.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        n, width = len(words), int(lengths.max())
+        # A column is a character. One more on both sides takes what has no neighbour.
+        symbols = np.full((n, width + 2), self.UNKNOWN, np.int32)
+        inside = np.arange(width) < lengths[:, None]
+        symbols[:, 1:-1][inside] = self.of_char[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        ranks, made = self.look_up(symbols[:, :-1], symbols[:, 1:])
+        alive = np.pad(inside, ((0, 0), (1, 1)))
+        after, before = np.tile(np.arange(1, width + 3, dtype=np.int8), (n, 1)), np.tile(np.arange(-1, width + 1, dtype=np.int8), (n, 1))
+        came_up, skips = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        next_skip = np.full(n, NO_MERGE, np.int64) if keys is None else _merges_ahead(keys, 0, dropout)
+        rows = np.arange(n)
+        while len(rows):
+            at = ranks[rows].argmin(axis=1)
+            going = ranks[rows, at] != NO_MERGE
+            rows, at = rows[going], at[going]
+            skipped = came_up[rows] == next_skip[rows]
+            came_up[rows] += 1
+            if skipped.any():
+                some = rows[skipped]
+                ranks[some, at[skipped]] = NO_MERGE
+                skips[some] += 1
+                next_skip[some] = came_up[some] + _merges_ahead(keys[some], skips[some], dropout)
+            own, i = rows[~skipped], at[~skipped]
+            gone = after[own, i]
+            end, start = after[own, gone], before[own, i]
+            symbols[own, i] = made[own, i]
+            alive[own, gone] = False
+            after[own, i], before[own, end] = end, i
+            ranks[own, gone] = NO_MERGE
+            left, right = np.concatenate([start, i]), np.concatenate([i, end])
+            both = np.concatenate([own, own])
+            ranks[both, left], made[both, left] = self.look_up(symbols[both, left], symbols[both, right])
+        return symbols[alive], alive.sum(axis=1), came_up
 
-    Every segmentation has a slot for each merge that could be skipped next. The slot holds
-    the number of the segmentation this leads to, or 0 if it has not been met.
-    """
+
+class WordPieces(dict):
+    """Words met lately, each with its number. Number 0 stands for words that are merged one by one."""
 
     def __init__(self, vocabulary: Vocabulary, dropout: float):
         super().__init__()
-        self.vocabulary, self.dropout = vocabulary, dropout
+        self.vocabulary, self.dropout, self.merges = vocabulary, dropout, Merges(vocabulary)
         self.empty()
 
     def empty(self) -> None:
         self.clear()
-        # Number 0 stands for words too long to be kept.
-        self.made: list[tuple[str, tuple[int, ...]]] = [("", ())]
-        self.ids, self.id_ends = array("i"), array("q", [0, 0])
-        self.slots, self.slot_ends = array("i"), array("q", [0, 0])
-
-    def __missing__(self, word: str) -> int:
-        if len(word) > LONGEST_KEPT:
-            return 0
-        self[word] = number = self._add(word, ())
-        return number
-
-    def _add(self, word: str, skipped: tuple[int, ...]) -> int:
-        ids, merges = merge_word(word, self.vocabulary, skipped)
-        if self.dropout:
-            self.slots.frombytes(bytes(4 * (merges - (skipped[-1] + 1 if skipped else 0))))
-        return self._keep(word, skipped, ids)
-
-    def _keep(self, word: str, skipped: tuple[int, ...], ids: list[int]) -> int:
-        self.made.append((word, skipped))
-        self.ids.extend(ids)
-        self.id_ends.append(len(self.ids))
-        self.slot_ends.append(len(self.slots))
-        return len(self.made) - 1
-
-    def _follow(self, number: int, ahead: int, slot: int) -> None:
-        if not self.slots[slot]:
-            word, skipped = self.made[number]
-            reached = self._add(word, (*skipped, (skipped[-1] + 1 if skipped else 0) + ahead))
-            self.slots[slot] = reached
+        self.ids, self.ends, self.came_up = array("i"), array("q", [0, 0]), array("i", [0])
+
+    def _merged(self, words: Sequence[str], keys: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Which words, their piece ids one after the other, how many each has, and how many merges came up."""
+        group = np.searchsorted(WIDTHS, np.fromiter(map(len, words), np.int64, len(words)))
+        for i in np.unique(group):
+            for which in np.array_split(np.flatnonzero(group == i), 1 + (group == i).sum() // 20_000):
+                yield which, *self.merges.apply([words[j] for j in which], None if keys is None else keys[which], self.dropout)
+
+    def learn(self, words: Sequence[str]) -> None:
+        """Keep the pieces of new words; those too long, or with characters that no piece has, are not kept."""
+        short = [word for word in words if 1 < len(word) <= LONGEST_KEPT]
+        for which, symbols, sizes, came_up in self._merged(short, None):
+            ends = np.cumsum(sizes)
+            known = np.maximum.reduceat(symbols, ends - sizes) < self.merges.pieces
+            self.ids.frombytes(symbols[np.repeat(known, sizes)].astype(np.int32).tobytes())
+            first = len(self.ends) - 1
+            self.ends.frombytes((np.cumsum(sizes[known]) + self.ends[-1]).astype(np.int64).tobytes())
+            self.came_up.frombytes(came_up[known].astype(np.int32).tobytes())
+            self.update(zip((short[i] for i in which[known]), range(first, first + int(known.sum())), strict=True))
+        for word in words:
+            if len(word) == 1:  # nothing to merge
+                self[word] = len(self.ends) - 1
+                self.ids.extend(merge_word(word, self.vocabulary)[0])
+                self.ends.append(len(self.ids))
+                self.came_up.append(0)
+            else:
+                self.setdefault(word, 0)
 
     def encode(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all words, one after the other, and where each word's end; keys decide what is skipped."""
-        if len(self.made) > MOST_KEPT or len(self.ids) > 16 * MOST_KEPT:
+        if len(self) > MOST_KEPT:
             self.empty()
+        self.learn([word for word in dict.fromkeys(words) if word not in self])
         chosen = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        for i in np.flatnonzero(chosen == 0).tolist():
-            chosen[i] = self._keep("", (), encode_word(words[i], self.vocabulary, self.dropout, int(keys[i])))
-        left, skips = np.arange(len(words) if self.dropout else 0), 0
-        while len(left):
-            now = chosen[left]
-            # Arrays cannot grow while numpy looks at them, so no view is kept.
-            slot, end = (np.frombuffer(self.slot_ends, np.int64)[now + i] for i in (0, 1))
-            ahead = _merges_ahead(keys[left], skips, self.dropout)
-            skipping = slot + ahead < end
-            left, now, ahead, slot = left[skipping], now[skipping], ahead[skipping], (slot + ahead)[skipping]
-            if not len(left):
-                break
-            new = np.frombuffer(self.slots, np.int32)[slot] == 0
-            for step in zip(now[new].tolist(), ahead[new].tolist(), slot[new].tolist(), strict=True):
-                self._follow(*step)
-            chosen[left] = np.frombuffer(self.slots, np.int32)[slot]
-            skips += 1
-        start, end = (np.frombuffer(self.id_ends, np.int64)[chosen + i] for i in (0, 1))
+        start, end = (np.frombuffer(self.ends, np.int64)[chosen + i] for i in (0, 1))
+        pool = [np.array(self.ids, np.int32)]
+        held = len(pool[0])
+
+        def replace(which: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+            nonlocal held
+            end[which] = held + np.cumsum(sizes)
+            start[which] = end[which] - sizes
+            pool.append(ids)
+            held += len(ids)
+
+        if self.dropout:
+            altered = np.flatnonzero(_merges_ahead(keys, 0, self.dropout) < np.frombuffer(self.came_up, np.int32)[chosen])
+            for which, ids, sizes, _ in self._merged([words[i] for i in altered], keys[altered]):
+                replace(altered[which], ids, sizes)
+        single = np.flatnonzero(chosen == 0)
+        if len(single):
+            found = [encode_word(words[i], self.vocabulary, self.dropout, int(keys[i])) for i in single.tolist()]
+            replace(single, np.array([i for ids in found for i in ids], np.int32), np.fromiter(map(len, found), np.int64, len(found)))
         ends = np.cumsum(end - start)
         places = np.repeat(end - ends, end - start) + np.arange(ends[-1] if len(ends) else 0)
-        return np.frombuffer(self.ids, np.int32)[places] if len(places) else np.empty(0, np.int32), ends
+        return np.concatenate(pool)[places], ends
 
 
 _met: dict[tuple, WordPieces] = {}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,3 +299,51 @@ def test_every_occurrence_of_a_word_is_drawn_anew(spark, vocabulary):
     assert sum(found.values()) == times and len(found) > 10
     # Skipping a merge can still lead to the usual pieces by another way.
     assert found[tuple(whole)] / times > 0.9 ** merges - 0.04
+
+
+def test_words_merged_together_equal_words_merged_alone(vocabulary):
+    draw = random.Random(7)
+    made_up = ["".join(draw.choices("aehinorst ▁é漢\n\x00ing", k=draw.randint(1, 60))) for _ in range(1500)]
+    words = made_up + draw.choices(made_up, k=1500) + [" international"] * 500 + ["\n", " ", "a"]
+    keys = np.random.default_rng(7).integers(0, 1 << 62, len(words)).astype(np.uint64)
+    for dropout in (0.0, 0.1, 0.6, 1.0):
+        known = pieces.WordPieces(vocabulary, dropout)
+        for _ in range(2):  # with an empty memory and a full one
+            values, ends = known.encode(words, keys)
+            found = [values[a:b].tolist() for a, b in zip([0, *ends], ends, strict=False)]
+            assert found == [pieces.encode_word(word, vocabulary, dropout, int(key)) for word, key in zip(words, keys, strict=True)]
+
+
+def test_encoding_takes_time_in_proportion_to_length(vocabulary):
+    began = time.monotonic()
+    for word in (" " * 200_000, "ab" * 100_000, "▁" * 200_000):
+        assert pieces.encode_word(word, vocabulary, 0.1, 1)
+    assert time.monotonic() - began < 30
+
+
+def test_no_documents_no_tokens(spark, vocabulary):
+    docs = spark.createDataFrame([], "doc_id long, text string, lossless int")
+    assert pieces.token_documents(docs, vocabulary).count() == 0
+
+
+# Odd and very long input
+
+def test_broken_pages_take_time_in_proportion_to_length():
+    began = time.monotonic()
+    assert len(html.parse("<a" * 500_000).blocks) == 1
+    assert len(html.parse("<div>" * 50_000 + "</span1>" * 50_000 + "<li></li>" * 50_000 + "end").blocks) == 1
+    assert time.monotonic() - began < 20
+
+
+def test_text_after_the_last_tag_is_kept():
+    text = lambda page: "".join(part for _, parts in html.parse(page).blocks for part in parts)
+    assert text("<p>a</p>b <c") == "ab <c" and text("<p>a</p>b <!-- no end") == "ab " and text("a < b") == "a < b"
+
+
+def test_rows_with_one_id_lose_only_their_own_lines(spark):
+    """The texts are made up; the table already has a column that the result adds."""
+    docs = spark.createDataFrame([(1, "shared line\nx", 7), (2, "shared line\nonly here", 7), (2, "only there\nalone", 7), (2, "shared line\nonly here", 7)],
+                                 "doc_id long, text string, n_removed int")
+    found = lines.without_repeated_lines(docs).select("text", "n_removed").collect()
+    assert Counter(tuple(r) for r in found) == Counter([("shared line\nx", 0), ("only here", 1), ("only there\nalone", 0), ("only here", 1)])
+    assert lines.without_repeated_lines(docs.limit(0)).count() == 0
