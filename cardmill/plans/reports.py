@@ -25,6 +25,7 @@ from cardmill.operators import shifts as sh
 from cardmill.operators import spend as sp
 from cardmill.operators import tiers as tr
 from cardmill.operators import windows as wn
+from cardmill.session import share_package
 from cardmill.sources.registry import read_shops_table
 from cardmill.sources.ledger import read_ledger
 from cardmill.sources.tables import read_cheque_tables, read_receipt_tables, read_table, table_path
@@ -291,6 +292,7 @@ def shop_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shop_spend_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods of steady spend per shop; a new one begins where the level changed for good."""
+    share_package(spark)
     return sh.shop_spend_shifts(_events(spark, tables_dir))
 
 
