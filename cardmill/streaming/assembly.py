@@ -76,6 +76,7 @@ def start_assembly(spark: SparkSession, streams: ReceiptStreams, out: str, check
                    files_per_batch: int | None = None, wait: timedelta = WAIT) -> StreamingQuery:
     """Assemble what is available now; rows land in out, progress and waiting parts in checkpoint_dir."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")  # one store for each part of a join instead of four
     parts = (_arriving(spark, path, table, files_per_batch) for path, table in zip(streams, PARTS, strict=True))
     return (assembled_receipts(*parts, wait=wait).writeStream.format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
