@@ -70,7 +70,7 @@ def stream_shopping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_receipt_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted receipts assembled from four streams, each of which arrives in an order of its own."""
     run = new_run_dir(spark, "stream-assembly")
-    orders = {"receipt_headers": "receipt_id", "receipt_subtotals": "amount", "receipt_footers": "closed_at", "receipt_discounts": "card_id"}
+    orders = {"receipt_headers": "receipt_id", "receipt_subtotals": "amount", "receipt_footers": "closed_at", "receipt_discounts": "receipt_id"}
     streams = ReceiptStreams(*(stage_arrivals(spark, tables_dir, table, order, f"{run}/arrivals/{table}", files=2) for table, order in orders.items()))
     start_assembly(spark, streams, f"{run}/receipts", f"{run}/checkpoint", files_per_batch=1).awaitTermination()
     return read_assembled(spark, f"{run}/receipts")
