@@ -21,6 +21,7 @@ from cardmill.operators import ledger as lg
 from cardmill.operators import quality as qa
 from cardmill.operators import receipts as rc
 from cardmill.operators import registry as rg
+from cardmill.operators import returning as rt
 from cardmill.operators import shifts as sh
 from cardmill.operators import spend as sp
 from cardmill.operators import tiers as tr
@@ -31,6 +32,8 @@ from cardmill.sources.ledger import read_ledger
 from cardmill.sources.tables import read_cheque_tables, read_receipt_tables, read_table, table_path
 
 AS_OF = rules.DEFAULT_AS_OF
+#: The start of the current quarter, for which win-back offers are planned.
+QUARTER_START = datetime(2026, 4, 1)
 NIGHT_START, NIGHT_END = time(22, 0, 0), time(6, 0, 0)
 
 
@@ -285,6 +288,11 @@ def discount_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ds.discount_in_force(_events(spark, tables_dir), changes)
 
 
+def card_return_chances(spark: SparkSession, tables_dir: str, as_of: datetime = QUARTER_START) -> DataFrame:
+    """How likely each card is to be used in the quarter from as_of, to win customers back in time."""
+    return rt.card_return_chances(_events(spark, tables_dir), as_of)
+
+
 def shop_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each shop could not be synced."""
     return dt.shop_downtime(read_table(spark, tables_dir, "sync_outcomes"))
