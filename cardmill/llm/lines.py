@@ -32,7 +32,9 @@ MAX_EDITS = 2
 #: Shorter lines are only compared exactly: a few edits would turn them into another line.
 MIN_NEAR_CHARS = 24
 BLOCK_LINES = 2048
-FILTER_WORDS = 1 << 18  # 2 MB in every task
+KEYS_PER_WORD = 4
+#: A filter of so many keys takes 8 MB in every task.
+MOST_FILTER_KEYS = 1 << 22
 
 
 def banded_distance(a: str, b: str, most: int) -> int:
@@ -148,19 +150,31 @@ def _link(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_arrays([pa.array([int(x[k]) for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
-def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """a, b: links that connect all different texts of lines (line_id, line) at most edits apart, if long enough.
+def _meeting_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """key, line_id, line: the different lines that meet at each key, for keys with at least two.
 
-    Only keys at which different lines meet matter, and few do. They are found by an
-    aggregation over hashes; a Bloom filter of them then picks the lines whose text has to
-    be compared.
+    Few keys are such. They are found by an aggregation over hashes. A Bloom filter with room
+    for all of them then picks the lines whose text has to travel to a key. Where they are too
+    many for a filter, keys are joined without text, which is fetched once per line.
     """
-    keyed = lines.where(F.char_length("line") >= MIN_NEAR_CHARS).select("line_id", "line", F.array_distinct(_keys(F.col("line"), edits)).alias("keys"))
-    met = kept(keyed.select("line_id", F.explode("keys").alias("key")).groupBy("key")
-               .agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key"))
-    bloom = bloom_filter(met, FILTER_WORDS)
-    hits = keyed.select("line_id", "line", F.explode("keys").alias("key")).where(might_contain(bloom, F.col("key"), FILTER_WORDS))
-    shared = kept(hits.groupBy("key", "line_id").agg(F.first("line").alias("line")).join(met, "key"))
+    lines = lines.where(F.char_length("line") >= MIN_NEAR_CHARS)
+    keyed = lines.select("line_id", "line", F.array_distinct(_keys(F.col("line"), edits)).alias("keys"))
+    places = keyed.select("line_id", F.explode("keys").alias("key"))
+    met = kept(places.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high").select("key"))
+    n_keys = met.count()
+    if n_keys <= MOST_FILTER_KEYS:
+        words = 1 << (n_keys // KEYS_PER_WORD).bit_length()
+        possible = might_contain(bloom_filter(met, words), F.col("key"), words)
+        hits = keyed.select("line_id", "line", F.explode("keys").alias("key")).where(possible)
+        return hits.groupBy("key", "line_id").agg(F.first("line").alias("line")).join(met, "key")
+    meeting = kept(places.distinct().join(met, "key"))
+    texts = lines.groupBy("line_id").agg(F.first("line").alias("line"))
+    return meeting.join(texts, "line_id").select("key", "line_id", "line")
+
+
+def similar_lines(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """a, b: links that connect all different texts of lines (line_id, line) at most edits apart, if long enough."""
+    shared = kept(_meeting_lines(lines, edits))
     # Few keys have more lines than a block; each of theirs also meets every other block.
     large = bounded_broadcast(kept(shared.groupBy("key").agg(F.floor((F.count("*") - 1) / BLOCK_LINES).alias("last")).where("last > 0")))
     last = F.coalesce("last", F.lit(0))

@@ -6,8 +6,9 @@ usual for the text's language and source: the minimum covariance determinant met
 finds the mean and covariance of the most central three quarters of each group, which
 junk in the rest cannot distort, and texts far from that centre by Mahalanobis
 distance are rejected. The estimates start from medians and are refined by
-concentration steps, each two aggregations over the small table of vectors. All
-groups are estimated at once. Partial sums, and estimates that travel to the vectors
+concentration steps, each two aggregations over the small table of vectors. The fewer
+texts a group has, the more its estimates are drawn towards those of its whole language.
+All groups are estimated at once. Partial sums, and estimates that travel to the vectors
 instead of the other way round, keep a hot source from landing in one task.
 """
 
@@ -27,8 +28,11 @@ MAX_REPEATED_PERCENT = 20
 #: Smallest spread that counts as usual, for each part of the vector in order.
 SPREADS = {"length": 0.5, "word_length": 0.12, "symbols": 0.08, "capitals": 0.06, "repeats": 0.12}
 CENTRAL = 0.75
+#: The central three quarters of a normal distribution in five dimensions vary this much less than the whole.
+CENTRAL_VARIANCE = 1 / 1.412
 STEPS = 3
-MIN_GROUP = 50
+#: With this many texts, a group's own estimates weigh as much as its language's.
+EVEN_WEIGHT = 50
 FAR = 40.0  # squared distance; a normal vector of five parts exceeds it about once in seven million
 
 
@@ -94,7 +98,7 @@ def _whitened(groups: DataFrame) -> DataFrame:
         for k in range(j, i):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"w{k}{j}")
         groups = groups.withColumn(f"w{i}{j}", rest / F.col(f"l{i}{i}"))
-    return groups.select("grp", *(f"m{i}" for i in PARTS), *(f"w{i}{j}" for i, j in LOWER))
+    return groups.select("lang", "source", *(f"m{i}" for i in PARTS), *(f"w{i}{j}" for i, j in LOWER))
 
 
 def _with_distance(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -105,27 +109,37 @@ def _with_distance(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
         for j in range(i + 1):
             part = part + F.col(f"w{i}{j}") * (F.col(f"x{j}") - F.col(f"m{j}"))
         total = total + part * part
-    return vectors.join(estimates, "grp").withColumn("distance", total).select(*vectors.columns, "distance")
+    return vectors.join(estimates, ["lang", "source"]).withColumn("distance", total).select(*vectors.columns, "distance")
+
+
+def _by_group(vectors: DataFrame, n: Column, **values: Column) -> DataFrame:
+    """Aggregates per language and source, drawn towards the language's by how few rows (n) they rest on."""
+    levels = kept(vectors.groupingSets([["lang", "source"], ["lang"]], "lang", "source").agg(
+        F.grouping_id().alias("level"), n.alias("n"), *(value.alias(name) for name, value in values.items())))
+    whole = bounded_broadcast(levels.where("level = 1").select("lang", *(F.col(name).alias(f"{name}_lang") for name in values)))
+    own_weight = F.col("n") / (F.col("n") + EVEN_WEIGHT)
+    return levels.where("level = 0").join(whole, "lang").select("lang", "source", *(
+        (F.col(f"{name}_lang") + F.coalesce(own_weight * (F.col(name) - F.col(f"{name}_lang")), F.lit(0.0))).alias(name) for name in values))
 
 
 def _medians(vectors: DataFrame) -> DataFrame:
     """First estimates: medians, and quartile spreads without covariance."""
-    quartiles = vectors.groupBy("grp").agg(*(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in PARTS))
-    spread = {i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(least)) for i, least in enumerate(SPREADS.values())}
-    return quartiles.select("grp", *(F.col(f"q{i}")[1].alias(f"m{i}") for i in PARTS),
-                            *((1 / spread[i] if i == j else F.lit(0.0)).alias(f"w{i}{j}") for i, j in LOWER))
+    quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000) for i in PARTS]
+    found = _by_group(vectors, F.count("*"), **{f"m{i}": q[1] for i, q in enumerate(quartiles)}, **{f"s{i}": (q[2] - q[0]) / 1.349 for i, q in enumerate(quartiles)})
+    spread = [F.greatest(F.col(f"s{i}"), F.lit(least)) for i, least in enumerate(SPREADS.values())]
+    return _whitened(found.select("*", *((spread[i] * spread[i] if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in LOWER)))
 
 
 def _concentrated(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     """One concentration step: mean and covariance of each group's most central rows."""
     placed = _with_distance(vectors, estimates)
-    limits = bounded_broadcast(kept(placed.groupBy("grp").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("limit"))))
-    central = placed.join(limits, "grp").where(F.col("distance") <= F.col("limit"))
-    moments = central.groupBy("grp").agg(*(F.avg(f"x{i}").alias(f"m{i}") for i in PARTS),
-                                         *(F.covar_pop(f"x{i}", f"x{j}").alias(f"v{i}{j}") for i, j in LOWER))
+    limits = bounded_broadcast(kept(_by_group(placed, F.count("*"), limit=F.percentile_approx("distance", CENTRAL, 1000))))
+    central = F.col("distance") <= F.col("limit")
+    x = [F.when(central, F.col(f"x{i}")) for i in PARTS]
+    moments = _by_group(placed.join(limits, ["lang", "source"]), F.count_if(central), **{f"m{i}": F.avg(x[i]) for i in PARTS},
+                        **{f"v{i}{j}": F.covar_pop(x[i], x[j]) / CENTRAL_VARIANCE for i, j in LOWER})
     least = [x * x for x in SPREADS.values()]
-    return _whitened(moments.select("grp", *(f"m{i}" for i in PARTS),
-                                    *((F.col(f"v{i}{j}") + (least[i] if i == j else 0.0)).alias(f"c{i}{j}") for i, j in LOWER)))
+    return _whitened(moments.select("*", *((F.col(f"v{i}{j}") + (least[i] if i == j else 0.0)).alias(f"c{i}{j}") for i, j in LOWER)))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -133,25 +147,24 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     base_failed: fewer than MIN_WORDS words, or more than MAX_REPEATED_PERCENT percent of
     them in repeated windows. Documents beyond FAR from their group's centre are not kept
-    either. Groups of fewer than MIN_GROUP documents that pass the fixed limits are pooled;
-    null languages and sources are groups of their own. Null texts have no words and fail.
+    either. Only documents that pass the fixed limits count for the estimates. A document
+    that is alone in its language has nothing to differ from. Null languages and sources
+    are groups of their own. Null texts have no words and fail.
     Repeated rows are judged alike, each with a result of its own; other columns are ignored.
     """
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n)
     counts = kept(text_counts(docs).withColumn("base_failed", failed))
-    own = F.struct(F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
-    vectors = counts.where("not base_failed").select("doc_id", own.alias("own"), *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
-    large = bounded_broadcast(kept(vectors.groupBy("own").count().where(F.col("count") >= MIN_GROUP).select("own", F.col("own").alias("grp"))))
-    pooled = F.struct(F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source"))
-    vectors = kept(vectors.join(large, "own", "left").withColumn("grp", F.coalesce("grp", pooled)).drop("own"))
+    # Within a struct, nulls are equal.
+    group = [F.struct(F.col(name).cast("string")).alias(name) for name in ("lang", "source")]
+    passed = counts.where("not base_failed").select(*(name for name in counts.columns if name not in ("lang", "source")), *group,
+                                                    *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
+    vectors = kept(passed.select("lang", "source", *(f"x{i}" for i in PARTS)))
     estimates = bounded_broadcast(kept(_medians(vectors)))
     for _ in range(STEPS):
         estimates = bounded_broadcast(kept(_concentrated(vectors, estimates)))
-    passed = counts.where("not base_failed").select("*", own.alias("own"), *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
-    passed = passed.join(large, "own", "left").withColumn("grp", F.coalesce("grp", pooled))
-    judged = _with_distance(passed, estimates).withColumn("kept", F.col("distance") <= FAR)
-    every = judged.unionByName(counts.where("base_failed").withColumn("kept", F.lit(False)), allowMissingColumns=True)
+    judged = _with_distance(passed, estimates).withColumn("kept", F.col("distance") <= FAR).drop("lang", "source")
+    every = judged.unionByName(counts.where("base_failed").drop("lang", "source").withColumn("kept", F.lit(False)), allowMissingColumns=True)
     return every.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
 
 

@@ -77,6 +77,18 @@ def test_outliers_go_and_usual_texts_stay(spark):
     assert quality.judge_quality(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 20, 49, 50, 120])
+def test_groups_of_any_size_are_judged_by_their_own_language(spark, size):
+    """Long words are usual in one of two languages; its small sources are no outliers, while junk in them is one."""
+    draw, long_words = random.Random(size), ["schlangenlinien", "wanderfreundlich", "nebelhornklang", "zeitungsverkaeufer"]
+    common = [(i, made_up_text(draw, draw.randint(20, 300)), "xx", "s0", 0) for i in range(400)]
+    compound = [(1000 + i, made_up_text(draw, draw.randint(20, 300), long_words), "yy", "s0", 0) for i in range(200)]
+    small = [(2000 + i, made_up_text(draw, draw.randint(20, 300), long_words), "yy", "s1", 0) for i in range(size)]
+    junk = [(3000, made_up_text(draw, 100, long_words).replace(" ", " ***** $$$ "), "yy", "s1", 0)]
+    found = {r["doc_id"]: r["kept"] for r in quality.judge_quality(spark.createDataFrame(common + compound + small + junk, DOCS)).collect()}
+    assert [i for i, x in found.items() if not x] == [3000]
+
+
 # HTML extraction
 
 def test_main_text_of_typical_pages():
@@ -221,7 +233,9 @@ def test_banded_distance():
             assert lines.banded_distance(a, b, most) == min(edit_distance(a, b), most + 1)
 
 
-def test_repeated_lines_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("most_filter_keys", [lines.MOST_FILTER_KEYS, -1])
+def test_repeated_lines_equal_all_pairs(spark, monkeypatch, most_filter_keys):
+    monkeypatch.setattr(lines, "MOST_FILTER_KEYS", most_filter_keys)
     monkeypatch.setattr(lines, "BLOCK_LINES", 4)  # so that lines sharing a key span several blocks
     draw = random.Random(10)
     pool = [made_up_text(draw, draw.randint(1, 12)) for _ in range(40)] + ["", "  ", "short"]
