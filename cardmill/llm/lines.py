@@ -32,9 +32,9 @@ MAX_EDITS = 2
 #: Shorter lines are only compared exactly: a few edits would turn them into another line.
 MIN_NEAR_CHARS = 24
 BLOCK_LINES = 2048
-KEYS_PER_WORD = 4
-#: A filter of so many keys takes 8 MB in every task.
-MOST_FILTER_KEYS = 1 << 22
+KEYS_PER_WORD = 2  # of the filter: lets through one other key in 4000
+#: A filter of this many keys takes up to 16 MB in every task.
+MOST_FILTER_KEYS = 1 << 21
 
 
 def banded_distance(a: str, b: str, most: int) -> int:

@@ -112,32 +112,31 @@ def _with_distance(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
     return vectors.join(estimates, ["lang", "source"]).withColumn("distance", total).select(*vectors.columns, "distance")
 
 
-def _by_group(vectors: DataFrame, n: Column, **values: Column) -> DataFrame:
-    """Aggregates per language and source, drawn towards the language's by how few rows (n) they rest on."""
+def _by_group(vectors: DataFrame, groups: DataFrame, **values: Column) -> DataFrame:
+    """Aggregates for each of groups (lang, source), drawn towards the language's the fewer rows they rest on."""
     levels = kept(vectors.groupingSets([["lang", "source"], ["lang"]], "lang", "source").agg(
-        F.grouping_id().alias("level"), n.alias("n"), *(value.alias(name) for name, value in values.items())))
+        F.grouping_id().alias("level"), F.count("*").alias("n"), *(value.alias(name) for name, value in values.items())))
     whole = bounded_broadcast(levels.where("level = 1").select("lang", *(F.col(name).alias(f"{name}_lang") for name in values)))
     own_weight = F.col("n") / (F.col("n") + EVEN_WEIGHT)
-    return levels.where("level = 0").join(whole, "lang").select("lang", "source", *(
+    return groups.join(levels.where("level = 0"), ["lang", "source"], "left").join(whole, "lang").select("lang", "source", *(
         (F.col(f"{name}_lang") + F.coalesce(own_weight * (F.col(name) - F.col(f"{name}_lang")), F.lit(0.0))).alias(name) for name in values))
 
 
-def _medians(vectors: DataFrame) -> DataFrame:
+def _medians(vectors: DataFrame, groups: DataFrame) -> DataFrame:
     """First estimates: medians, and quartile spreads without covariance."""
     quartiles = [F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000) for i in PARTS]
-    found = _by_group(vectors, F.count("*"), **{f"m{i}": q[1] for i, q in enumerate(quartiles)}, **{f"s{i}": (q[2] - q[0]) / 1.349 for i, q in enumerate(quartiles)})
+    found = _by_group(vectors, groups, **{f"m{i}": q[1] for i, q in enumerate(quartiles)}, **{f"s{i}": (q[2] - q[0]) / 1.349 for i, q in enumerate(quartiles)})
     spread = [F.greatest(F.col(f"s{i}"), F.lit(least)) for i, least in enumerate(SPREADS.values())]
     return _whitened(found.select("*", *((spread[i] * spread[i] if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in LOWER)))
 
 
-def _concentrated(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
+def _concentrated(vectors: DataFrame, groups: DataFrame, estimates: DataFrame) -> DataFrame:
     """One concentration step: mean and covariance of each group's most central rows."""
     placed = _with_distance(vectors, estimates)
-    limits = bounded_broadcast(kept(_by_group(placed, F.count("*"), limit=F.percentile_approx("distance", CENTRAL, 1000))))
-    central = F.col("distance") <= F.col("limit")
-    x = [F.when(central, F.col(f"x{i}")) for i in PARTS]
-    moments = _by_group(placed.join(limits, ["lang", "source"]), F.count_if(central), **{f"m{i}": F.avg(x[i]) for i in PARTS},
-                        **{f"v{i}{j}": F.covar_pop(x[i], x[j]) / CENTRAL_VARIANCE for i, j in LOWER})
+    limits = bounded_broadcast(kept(_by_group(placed, groups, limit=F.percentile_approx("distance", CENTRAL, 1000))))
+    central = placed.join(limits, ["lang", "source"]).where(F.col("distance") <= F.col("limit"))
+    moments = _by_group(central, groups, **{f"m{i}": F.avg(f"x{i}") for i in PARTS},
+                        **{f"v{i}{j}": F.covar_pop(f"x{i}", f"x{j}") / CENTRAL_VARIANCE for i, j in LOWER})
     least = [x * x for x in SPREADS.values()]
     return _whitened(moments.select("*", *((F.col(f"v{i}{j}") + (least[i] if i == j else 0.0)).alias(f"c{i}{j}") for i, j in LOWER)))
 
@@ -160,9 +159,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     passed = counts.where("not base_failed").select(*(name for name in counts.columns if name not in ("lang", "source")), *group,
                                                     *(x.alias(f"x{i}") for i, x in enumerate(_vector())))
     vectors = kept(passed.select("lang", "source", *(f"x{i}" for i in PARTS)))
-    estimates = bounded_broadcast(kept(_medians(vectors)))
+    groups = kept(vectors.select("lang", "source").distinct())
+    estimates = bounded_broadcast(kept(_medians(vectors, groups)))
     for _ in range(STEPS):
-        estimates = bounded_broadcast(kept(_concentrated(vectors, estimates)))
+        estimates = bounded_broadcast(kept(_concentrated(vectors, groups, estimates)))
     judged = _with_distance(passed, estimates).withColumn("kept", F.col("distance") <= FAR).drop("lang", "source")
     every = judged.unionByName(counts.where("base_failed").drop("lang", "source").withColumn("kept", F.lit(False)), allowMissingColumns=True)
     return every.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
