@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from cardmill.operators.cheques import discounted_line_values
+from cardmill.plans import reports
 from tests.test_cases import cheque_case
 
 
@@ -10,3 +11,8 @@ def test_lines_meet_their_discounts_before_the_cheques(spark):
     plan = discounted_line_values(cheque_case(spark))._jdf.queryExecution().optimizedPlan().toString()
     first_join = [line for line in plan.splitlines() if "Join Inner" in line][-1]
     assert "line_id" in first_join
+
+
+def test_the_cost_of_the_discount_joins_the_source_tables_once(spark, tiny):
+    files = reports.tier_discount_cost(spark, tiny).inputFiles()
+    assert files and not any(tiny in file for file in files)
