@@ -1,8 +1,8 @@
 """Accruals: receipt closings and cheques, read as streams, become ledger entries.
 
 Only the closing tables (receipt footers, cheques) are streamed; the other tables
-of each layout are joined to each micro-batch, cut first to the batch's shops and
-id range, which assumes they land before their closings. Each micro-batch runs the batch totals operator on
+of each layout are joined to each micro-batch, cut first to what lies near the
+batch's ids, which assumes they land before their closings. Each micro-batch runs the batch totals operator on
 its closings and appends the result to a keyed store under the batch id, so a
 micro-batch replayed after a restart finds its key committed and adds nothing.
 Totals are not truncated, so they do not depend on batch boundaries.
@@ -22,11 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmill.operators.cheques import cheque_totals_full
 from cardmill.operators.ledger import shop_card_balances
 from cardmill.operators.receipts import receipt_totals_full
+from cardmill.operators.registry import bounded_broadcast
 from cardmill.schemas import CHEQUES, LEDGER_AMOUNT, RECEIPT_FOOTERS
 from cardmill.sources.store import KeyedAppends
 from cardmill.sources.tables import ChequeTables, ReceiptTables
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Ids per block, by which tables are cut to a micro-batch: a few ten thousand blocks for a hundred million rows.
+ID_BLOCK = 4096
 
 
 class StreamHalted(RuntimeError):
@@ -43,39 +46,43 @@ class AccrualSources:
     cheques: ChequeTables
 
 
-def _id_range(batch: DataFrame, key: str) -> tuple[list[int], object, object]:
-    """Shops, lowest and highest id of a micro-batch, from one small aggregate."""
-    row = batch.agg(F.collect_set("shop_id").alias("shops"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    return list(row["shops"] or []), row["lo"], row["hi"]
+def _blocks(rows: DataFrame, key: str) -> DataFrame:
+    """The blocks of ids that rows touch in each shop, computed once."""
+    return rows.select("shop_id", F.floor(F.col(key) / ID_BLOCK).alias("_block")).distinct().localCheckpoint()
 
 
-def receipts_for_batch(tables: ReceiptTables, footers: DataFrame) -> ReceiptTables:
-    """The receipt tables cut to a micro-batch's shops and receipt-id range.
+def _near(blocks: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of each table in the given blocks of ids.
 
-    The cut is a superset of the rows the batch's closings join, so totals are
-    unchanged; as literal filters it reaches the scans, where shop folders and
-    id-sorted row groups outside the batch are skipped instead of re-read.
+    A shop's ids mostly grow with time, so a micro-batch touches few blocks. One range of ids would
+    not do: shops differ in size, and a till whose clock is off stretches it over the whole history.
+    Shops and range are still literal filters, which reach the scans: shop folders and id-sorted
+    row groups outside them are skipped.
     """
-    shops, lo, hi = _id_range(footers, "receipt_id")
-    if lo is None:
-        return tables._replace(footers=footers)
+    row = blocks.agg(F.collect_set("shop_id").alias("shops"), F.min("_block").alias("lo"), F.max("_block").alias("hi")).first()
+    if row["lo"] is None:
+        return [table.filter(F.lit(False)) for table in tables]
+    inside = F.col("shop_id").isin(row["shops"]) & F.col(key).between(row["lo"] * ID_BLOCK, (row["hi"] + 1) * ID_BLOCK)
+    chosen = bounded_broadcast(blocks)
+    return [table.filter(inside).withColumn("_block", F.floor(F.col(key) / ID_BLOCK))
+            .join(chosen, ["shop_id", "_block"], "left_semi").select(*table.columns) for table in tables]
+
 
-    def cut(df: DataFrame) -> DataFrame:
-        return df.filter(F.col("shop_id").isin(shops) & F.col("receipt_id").between(lo, hi))
+def receipts_for_batch(tables: ReceiptTables, footers: DataFrame) -> ReceiptTables:
+    """The receipt tables cut to the blocks of receipt ids that a micro-batch's closings touch.
 
-    return ReceiptTables(cut(tables.headers), cut(tables.subtotals), footers, cut(tables.discounts))
+    The cut is a superset of the rows the batch's closings join, so totals are
+    unchanged, while the rest of the history stays out of the joins.
+    """
+    headers, subtotals, discounts = _near(_blocks(footers, "receipt_id"), "receipt_id", tables.headers, tables.subtotals, tables.discounts)
+    return ReceiptTables(headers, subtotals, footers, discounts)
 
 
 def cheques_for_batch(tables: ChequeTables, cheques: DataFrame) -> ChequeTables:
-    """The cheque tables cut to a micro-batch's shops and cheque-id range (see receipts_for_batch)."""
-    shops, lo, hi = _id_range(cheques, "cheque_id")
-    if lo is None:
-        return tables._replace(cheques=cheques)
-    in_shops = F.col("shop_id").isin(shops)
-    lines = tables.lines.filter(in_shops & F.col("cheque_id").between(lo, hi))
-    _, first, last = _id_range(lines.join(cheques.select("shop_id", "cheque_id"), ["shop_id", "cheque_id"], "left_semi"), "line_id")
-    discounts = tables.line_discounts.filter(in_shops & F.col("line_id").between(first, last) if first is not None else F.lit(False))
-    return ChequeTables(cheques, lines, discounts, tables.cards.filter(in_shops))
+    """The cheque tables cut to the blocks that a micro-batch's cheques and their lines touch (see receipts_for_batch)."""
+    [lines] = _near(_blocks(cheques, "cheque_id"), "cheque_id", tables.lines)
+    [discounts] = _near(_blocks(lines, "line_id"), "line_id", tables.line_discounts)
+    return ChequeTables(cheques, lines, discounts, tables.cards)
 
 
 def _stamp(totals: DataFrame) -> DataFrame:

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from cardmill.operators.cheques import discounted_line_values
 from cardmill.plans import reports
+from cardmill.schemas import RECEIPT_DISCOUNTS, RECEIPT_FOOTERS, RECEIPT_HEADERS, RECEIPT_SUBTOTALS
+from cardmill.sources.tables import ReceiptTables
+from cardmill.streaming.accruals import receipts_for_batch
 from tests.test_cases import cheque_case
 
 
@@ -16,3 +21,18 @@ def test_lines_meet_their_discounts_before_the_cheques(spark):
 def test_the_cost_of_the_discount_joins_the_source_tables_once(spark, tiny):
     files = reports.tier_discount_cost(spark, tiny).inputFiles()
     assert files and not any(tiny in file for file in files)
+
+
+def test_a_till_whose_clock_is_off_does_not_bring_the_whole_history_into_a_batch(spark):
+    ids = range(0, 1_000_000, 1000)
+    closings = [(1, 1, i, 0, datetime(2026, 1, 1)) for i in (0, 1000, 999_000)]
+    tables = ReceiptTables(
+        spark.createDataFrame([(1, 1, i, 0) for i in ids], RECEIPT_HEADERS),
+        spark.createDataFrame([(1, 1, i, None) for i in ids], RECEIPT_SUBTOTALS),
+        spark.createDataFrame([], RECEIPT_FOOTERS),
+        spark.createDataFrame([(1, 1, i, "card", 0) for i in ids], RECEIPT_DISCOUNTS))
+    cut = receipts_for_batch(tables, spark.createDataFrame(closings, RECEIPT_FOOTERS))
+    for part in (cut.headers, cut.subtotals, cut.discounts):
+        kept = {row["receipt_id"] for row in part.collect()}
+        assert {0, 1000, 999_000} <= kept
+        assert len(kept) < 20
