@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmill.operators.cheques import CHEQUE_ROWS_SQL
-from cardmill.operators.receipts import RECEIPT_ROWS_SQL
+from cardmill.operators.receipts import RECEIPT_KEY, RECEIPT_ROWS_SQL
 from cardmill.session import new_run_dir
+from cardmill.sources.store import stored_by_key
 from cardmill.sources.tables import read_cheque_tables, read_receipt_tables, read_table
 from cardmill.streaming.accruals import AccrualSources, accrual_totals, run_accruals
 from cardmill.streaming.assembly import ReceiptStreams, read_assembled, start_assembly
@@ -29,11 +30,26 @@ def stage_arrivals(spark: SparkSession, tables_dir: str, table: str, ts: str, ou
 
 
 def _sources(spark: SparkSession, tables_dir: str, run: str) -> AccrualSources:
+    """Closings as streams. Every micro-batch of a backfill may need rows from all over the other tables,
+    so those are shuffled once, into buckets of the keys they are joined on."""
+    receipts = read_receipt_tables(spark, tables_dir)
+    cheques = read_cheque_tables(spark, tables_dir)
+
+    def stored(table: DataFrame, name: str, *keys: str) -> DataFrame:
+        return stored_by_key(table, f"{run}/by_key/{name}", keys)
+
     return AccrualSources(
         footers_dir=stage_arrivals(spark, tables_dir, "receipt_footers", "closed_at", f"{run}/arrivals/footers"),
         cheques_dir=stage_arrivals(spark, tables_dir, "cheques", "operated_at", f"{run}/arrivals/cheques"),
-        receipts=read_receipt_tables(spark, tables_dir),
-        cheques=read_cheque_tables(spark, tables_dir),
+        receipts=receipts._replace(
+            headers=stored(receipts.headers, "headers", *RECEIPT_KEY),
+            subtotals=stored(receipts.subtotals, "subtotals", *RECEIPT_KEY),
+            discounts=stored(receipts.discounts, "discounts", *RECEIPT_KEY)),
+        cheques=cheques._replace(
+            lines=stored(cheques.lines, "lines", "shop_id", "cheque_id"),
+            line_discounts=stored(cheques.line_discounts, "line_discounts", "shop_id", "line_id"),
+            cards=stored(cheques.cards, "cards", "shop_id", "card_ref")),
+        by_key=True,
     )
 
 

@@ -58,6 +58,19 @@ def write_by_shop(df: DataFrame, path: str) -> None:
     df.hint("rebalance", "shop_id").write.mode("errorifexists").partitionBy("shop_id").parquet(path)
 
 
+def stored_by_key(df: DataFrame, path: str, keys: tuple[str, ...]) -> DataFrame:
+    """A copy of a table in buckets of its join key, for joins that are repeated.
+
+    Such joins move only their other side. There are as many buckets as shuffle partitions, as
+    Spark would otherwise shuffle both sides. The table's name lives in the session's catalog.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name = f"cardmill_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.format("parquet").option("path", path)
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
 class CommitLog:
     """Append-only log of commits: (version, key, folder), one small file per commit.
 

@@ -2,7 +2,7 @@
 
 Only the closing tables (receipt footers, cheques) are streamed; the other tables
 of each layout are joined to each micro-batch, cut first to what lies near the
-batch's ids, which assumes they land before their closings. Each micro-batch runs the batch totals operator on
+batch's ids or stored by their join keys, which assumes they land before their closings. Each micro-batch runs the batch totals operator on
 its closings and appends the result to a keyed store under the batch id, so a
 micro-batch replayed after a restart finds its key committed and adds nothing.
 Totals are not truncated, so they do not depend on batch boundaries.
@@ -38,12 +38,23 @@ class StreamHalted(RuntimeError):
 
 @dataclass
 class AccrualSources:
-    """Where closings arrive, and the rest of each layout read whole."""
+    """Where closings arrive, and the rest of each layout read whole.
+
+    `by_key`: that rest lies in buckets of its join keys. Micro-batches then join it in place,
+    hashing their few closings, and need no cut of it.
+    """
 
     footers_dir: str
     cheques_dir: str
     receipts: ReceiptTables
     cheques: ChequeTables
+    by_key: bool = False
+
+    def receipts_for(self, footers: DataFrame) -> ReceiptTables:
+        return self.receipts._replace(footers=footers.hint("shuffle_hash")) if self.by_key else receipts_for_batch(self.receipts, footers)
+
+    def cheques_for(self, cheques: DataFrame) -> ChequeTables:
+        return self.cheques._replace(cheques=cheques.hint("shuffle_hash")) if self.by_key else cheques_for_batch(self.cheques, cheques)
 
 
 def _blocks(rows: DataFrame, key: str) -> DataFrame:
@@ -96,7 +107,7 @@ class Summaries(NamedTuple):
     of_cheques: Callable[[ChequeTables], DataFrame]
 
 
-LEDGER_ENTRIES = Summaries(lambda tables: _stamp(receipt_totals_full(tables)), lambda tables: _stamp(cheque_totals_full(tables)))
+LEDGER_ENTRIES = Summaries(lambda tables: _stamp(receipt_totals_full(tables)), lambda tables: _stamp(cheque_totals_full(tables, chosen=tables.cheques)))
 
 
 def start_accruals(spark: SparkSession, sources: AccrualSources, store: KeyedAppends, checkpoint_dir: str,
@@ -115,12 +126,12 @@ def start_accruals(spark: SparkSession, sources: AccrualSources, store: KeyedApp
         return reader.parquet(path)
 
     def receipts_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(summaries.of_receipts(receipts_for_batch(sources.receipts, batch)), f"receipts-{batch_id}")
+        store.append(summaries.of_receipts(sources.receipts_for(batch)), f"receipts-{batch_id}")
         if halt_after_batch is not None and batch_id >= halt_after_batch:
             raise StreamHalted(f"receipt accruals stopped after batch {batch_id}")
 
     def cheques_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(summaries.of_cheques(cheques_for_batch(sources.cheques, batch)), f"cheques-{batch_id}")
+        store.append(summaries.of_cheques(sources.cheques_for(batch)), f"cheques-{batch_id}")
         if halt_after_batch is not None and batch_id >= halt_after_batch:
             raise StreamHalted(f"cheque accruals stopped after batch {batch_id}")
 

@@ -4,14 +4,39 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from cardmill.operators.cheques import discounted_line_values
-from cardmill.plans import reports
+from cardmill.operators.receipts import receipt_rows
+from cardmill.plans import reports, streams
 from cardmill.schemas import RECEIPT_DISCOUNTS, RECEIPT_FOOTERS, RECEIPT_HEADERS, RECEIPT_SUBTOTALS
-from cardmill.sources.tables import ReceiptTables
+from cardmill.session import new_run_dir
+from cardmill.sources.tables import ReceiptTables, read_table
 from cardmill.streaming.accruals import receipts_for_batch
 from tests.test_cases import cheque_case
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins as over tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_a_backfill_shuffles_closings_but_not_the_tables_they_join(spark, tiny, no_broadcasts):
+    sources = streams._sources(spark, tiny, new_run_dir(spark, "by-key-test"))
+    assert shuffles(receipt_rows(sources.receipts_for(read_table(spark, tiny, "receipt_footers")))) == 1
+    # Cheques once, then their lines to meet the discounts.
+    cheques = read_table(spark, tiny, "cheques")
+    assert shuffles(discounted_line_values(sources.cheques_for(cheques), cheques)) == 2
+
+
 def test_lines_meet_their_discounts_before_the_cheques(spark):
     plan = discounted_line_values(cheque_case(spark))._jdf.queryExecution().optimizedPlan().toString()
     first_join = [line for line in plan.splitlines() if "Join Inner" in line][-1]
