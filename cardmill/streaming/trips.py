@@ -13,7 +13,7 @@ from cardmill.operators.card_use import cheque_events, receipt_events
 from cardmill.operators.trips import merged_trips, trip_parts
 from cardmill.streaming.accruals import AccrualSources, Summaries, run_accruals
 
-TRIP_PARTS = Summaries(lambda tables: trip_parts(receipt_events(tables)), lambda tables: trip_parts(cheque_events(tables)))
+TRIP_PARTS = Summaries(lambda tables: trip_parts(receipt_events(tables)), lambda tables: trip_parts(cheque_events(tables, tables.cheques)))
 
 
 def run_trip_stream(spark: SparkSession, sources: AccrualSources, root: str, max_files_per_trigger: int | None = None,
