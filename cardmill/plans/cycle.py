@@ -5,7 +5,7 @@ tiers - lives in versions committed together: a cycle reads the last committed
 state, writes the new ledger (Parquet with a folder per shop), then the registry,
 then the tiers, each to a fresh place, and commits the three at the end. A cycle
 stopped after any write leaves the committed state untouched, so running it again with the same as_of starts
-from the same inputs and produces exactly the uninterrupted result; a complete
+from the same inputs, takes over what was extracted and produces exactly the uninterrupted result; a complete
 second run with the same as_of finds no new events and changes no balance.
 
 Steps, for shops with status > 0 and an extractor (source type 1 or 2):
@@ -73,6 +73,7 @@ class SyncState:
     def __init__(self, spark: SparkSession, root: str, seed_dir: str):
         self.spark = spark
         self.log = CommitLog(spark, root)
+        self.extracts = CommitLog(spark, f"{root}/extracts")
         self.seed = {name: table_path(seed_dir, name) for name in STATE_TABLES}
 
     def current(self) -> dict[str, str]:
@@ -165,11 +166,19 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     #    ledger all need them.
     due = keep(extract_plan(shops, as_of).join(unreachable, "shop_id", "left_anti"))
     plan = keep(due.join(extract_fails, "shop_id", "left_anti"))
-    extracted_entries = entries_from_history(history, plan, as_of) if history is not None else extract_entries(
-        read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
-        plan, as_of, closed="right", bound_full=True, truncate_deltas=True)
-    extracted_entries.write.mode("errorifexists").parquet(f"{out}/entries")
-    entries = read_path(spark, f"{out}/entries", "ledger")
+    #    A stopped cycle's extract serves its rerun, unless faults may have kept shops out of it.
+    extract = f"{as_of:%Y%m%dT%H%M%S} after {paths['ledger']}"
+    reusable = history is None and faults is None
+    extracted_to = state.extracts.find(extract) if reusable else None
+    if extracted_to is None:
+        extracted_to = f"{out}/entries"
+        extracted_entries = entries_from_history(history, plan, as_of) if history is not None else extract_entries(
+            read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
+            plan, as_of, closed="right", bound_full=True, truncate_deltas=True)
+        extracted_entries.write.mode("errorifexists").parquet(extracted_to)
+        if reusable:
+            state.extracts.commit(extract, extracted_to, version=0)
+    entries = read_path(spark, extracted_to, "ledger")
     counts = keep(entries.groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows")))
     replaced = keep(plan.filter(F.col("step") == FULL).select("shop_id"))
 

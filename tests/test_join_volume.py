@@ -8,7 +8,7 @@ import pytest
 
 from cardmill.operators.cheques import discounted_line_values
 from cardmill.operators.receipts import receipt_rows
-from cardmill.plans import reports, streams
+from cardmill.plans import cycle, reports, streams
 from cardmill.schemas import RECEIPT_DISCOUNTS, RECEIPT_FOOTERS, RECEIPT_HEADERS, RECEIPT_SUBTOTALS
 from cardmill.session import new_run_dir
 from cardmill.sources.tables import ReceiptTables, read_table
@@ -61,3 +61,12 @@ def test_a_till_whose_clock_is_off_does_not_bring_the_whole_history_into_a_batch
         kept = {row["receipt_id"] for row in part.collect()}
         assert {0, 1000, 999_000} <= kept
         assert len(kept) < 20
+
+
+def test_a_rerun_cycle_takes_over_what_the_stopped_one_extracted(spark, tiny, monkeypatch):
+    extracts = []
+    extract = cycle.extract_entries
+    monkeypatch.setattr(cycle, "extract_entries", lambda *args, **kwargs: extracts.append(args) or extract(*args, **kwargs))
+    cycle.sync_cycle_restart(spark, tiny)
+    # Once for the cycle stopped three times, once for the cycle repeated after its commit.
+    assert len(extracts) == 2
