@@ -8,6 +8,7 @@ and delta shops the batch holds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -109,33 +110,52 @@ def extract_entries(receipts: ReceiptTables, cheques: ChequeTables, plan: DataFr
     return stamp_batch(receipt_entries.unionByName(cheque_entries), as_of)
 
 
-def counted_history(receipts: ReceiptTables, cheques: ChequeTables) -> DataFrame:
-    """Counted spend of both layouts with its closing time: source_type, shop_id, percent, card_id, at, value.
+def first_batch(ts: Column, batches: Sequence[datetime]) -> Column:
+    """The first of some ascending batch times that is not before `ts`; null after the last."""
+    return F.coalesce(*[F.when(ts <= as_ntz(batch), as_ntz(batch)) for batch in batches])
 
-    For runs that extract from the same history many times: written once, it spares each
-    of them the joins of the source tables.
+
+def counted_history(receipts: ReceiptTables, cheques: ChequeTables, shops: DataFrame, batches: Sequence[datetime]) -> DataFrame:
+    """Counted spend that extracts at some ascending batch times can find, from the registry before the first.
+
+    Returns source_type, shop_id, percent, card_id, at and value. Windows of later batches start at
+    earlier ones, so spend is summed up to the first batch after it (`at`), and what a shop had
+    extracted before is left out ahead of the joins of the source tables.
     """
-    receipt_spend = receipt_rows(receipts).select(
+    starts = shops_in_play(shops).select("shop_id", "source_type", F.when(F.col("last_total_sync").isNotNull(), F.col("last_sync")).alias("window_start"))
+
+    def closings(table: DataFrame, ts: str, layout: int) -> DataFrame:
+        chosen = bounded_broadcast(starts.filter(F.col("source_type") == layout).drop("source_type"))
+        return (table.filter(F.col(ts) <= as_ntz(batches[-1])).join(chosen, "shop_id")
+                .filter(F.col("window_start").isNull() | (F.col(ts) > F.col("window_start")))
+                .withColumn(ts, first_batch(F.col(ts), batches)).select(*table.columns))
+
+    footers = closings(receipts.footers, "closed_at", rules.RECEIPT_LAYOUT)
+    receipt_spend = receipt_rows(receipts._replace(footers=footers)).select(
         F.lit(rules.RECEIPT_LAYOUT).alias("source_type"), "shop_id", F.lit(None).cast("int").alias("percent"), "card_id",
         F.col("closed_at").alias("at"), F.col("value").cast(BALANCE).alias("value"))
-    cheque_spend = card_record_values(discounted_line_values(cheques), cheques, [F.col("operated_at")]).select(
+    timed = closings(cheques.cheques, "operated_at", rules.CHEQUE_LAYOUT)
+    cheque_spend = card_record_values(discounted_line_values(cheques, timed), cheques, [F.col("operated_at")]).select(
         F.lit(rules.CHEQUE_LAYOUT).alias("source_type"), "shop_id", "percent", "card_id",
         F.col("operated_at").alias("at"), F.col("value").cast(BALANCE).alias("value"))
-    return receipt_spend.unionByName(cheque_spend)
+    return (receipt_spend.unionByName(cheque_spend).groupBy("source_type", "shop_id", "percent", "card_id", "at")
+            .agg(F.sum("value").cast(BALANCE).alias("value")))
 
 
-def entries_from_history(history: DataFrame, plan: DataFrame, as_of: datetime) -> DataFrame:
-    """The entries that extract_entries makes by default, from a counted history instead of the source tables."""
-    plan = bounded_broadcast(plan.select("shop_id", "source_type", "step", "window_start"))
-    starts = earliest_starts(plan).values()
-    timed = history.filter(F.col("at") <= as_ntz(as_of))
-    if starts and None not in starts:
-        timed = timed.filter(F.col("at") >= as_ntz(min(starts)))
-    totals = (timed.join(plan, ["shop_id", "source_type"]).filter(_in_window("at", as_of, "right", True))
-              .groupBy("source_type", "shop_id", "percent", "card_id", "step").agg(F.sum("value").alias("amount")))
+def planned_spend(history: DataFrame, plans: DataFrame) -> DataFrame:
+    """Rows of a counted history with each planned extract (see `extract_plan`, with its batch_ts) that reads them."""
+    start = F.col("window_start")
+    return (history.join(bounded_broadcast(plans), ["shop_id", "source_type"])
+            .filter((F.col("at") <= F.col("batch_ts")) & (start.isNull() | (F.col("at") > start))))
+
+
+def entries_from_history(history: DataFrame, plans: DataFrame) -> DataFrame:
+    """The entries that extract_entries makes by default, for the plans of many batches at once."""
+    totals = (planned_spend(history, plans).groupBy("source_type", "shop_id", "percent", "card_id", "step", "batch_ts")
+              .agg(F.sum("value").alias("amount")))
     truncated = (F.col("source_type") == rules.CHEQUE_LAYOUT) & (F.col("step") == DELTA)
     amount = F.when(truncated, F.col("amount").cast("long").cast(LEDGER_AMOUNT)).otherwise(F.col("amount").cast(LEDGER_AMOUNT))
-    return stamp_batch(totals.withColumn("amount", amount), as_of)
+    return totals.select("card_id", amount.alias("amount"), "shop_id", "batch_ts")
 
 
 def stamp_batch(totals: DataFrame, as_of: datetime) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmill import rules
@@ -13,12 +14,13 @@ from cardmill.functions import as_ntz
 from cardmill.schemas import BALANCE, TIER_COLUMNS
 
 
-def qualifying_balances(balances: DataFrame, as_of: datetime, threshold: int = rules.TIER_THRESHOLD,
+def qualifying_balances(balances: DataFrame, as_of: datetime | Column, threshold: int = rules.TIER_THRESHOLD,
                         percent: int = rules.TIER_PERCENT) -> DataFrame:
     """Cards of a (card_id, balance) table strictly above the threshold, stamped with
     the award percent and time; a null card id never qualifies."""
+    stamp = as_ntz(as_of) if isinstance(as_of, datetime) else as_of
     return (balances.filter(F.col("card_id").isNotNull() & (F.col("balance") > F.lit(threshold).cast(BALANCE)))
-            .select("card_id", F.lit(percent).cast("int").alias("percent"), as_ntz(as_of).alias("updated_at")))
+            .select("card_id", F.lit(percent).cast("int").alias("percent"), stamp.alias("updated_at")))
 
 
 def qualifying_cards(ledger: DataFrame, as_of: datetime, threshold: int = rules.TIER_THRESHOLD,
@@ -42,6 +44,20 @@ def moved_balances(balances: DataFrame, added: DataFrame, removed: DataFrame) ->
     return changes.groupBy("card_id").agg(F.sum("amount").cast(BALANCE).alias("balance"))
 
 
+def balance_periods(opening: DataFrame, added: DataFrame, batches: Sequence[datetime]) -> DataFrame:
+    """Each balance a card has over some ascending batch times: card_id, balance and `until`, the last batch with it.
+
+    `opening` holds the balances at the first batch, `added` the ledger entries of later ones.
+    """
+    moves = (added.groupBy("card_id", "batch_ts").agg(F.sum("amount").cast(BALANCE).alias("amount"))
+             .unionByName(opening.select("card_id", as_ntz(batches[0]).alias("batch_ts"), F.col("balance").alias("amount"))))
+    in_time = Window.partitionBy("card_id").orderBy("batch_ts")
+    following = F.lead("batch_ts").over(in_time)
+    until = F.coalesce(*[F.when(F.col("following") > as_ntz(batch), as_ntz(batch)) for batch in reversed(batches)], as_ntz(batches[-1]))
+    return (moves.select("card_id", F.sum("amount").over(in_time).cast(BALANCE).alias("balance"), following.alias("following"))
+            .select("card_id", "balance", until.alias("until")))
+
+
 def upsert_tiers(tiers: DataFrame, awarded: DataFrame) -> DataFrame:
     """Awarded cards replace their tier row; every other row stays. Nothing is revoked.
 

@@ -26,7 +26,7 @@ Steps, for shops with status > 0 and an extractor (source type 1 or 2):
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -45,11 +45,12 @@ from cardmill.operators.extracts import (
     entries_from_history,
     extract_entries,
     extract_plan,
+    planned_spend,
 )
 from cardmill.operators.ledger import card_balances, shop_card_balances
 from cardmill.operators.receipts import RECEIPT_ROWS_SQL
 from cardmill.operators.registry import apply_sync_outcomes, bounded_broadcast, for_shops, shops_in_play
-from cardmill.operators.tiers import moved_balances, qualifying_balances, upsert_tiers
+from cardmill.operators.tiers import balance_periods, moved_balances, qualifying_balances, upsert_tiers
 from cardmill.plans.maintenance import RunHalted
 from cardmill.schemas import BALANCE, SYNC_OUTCOMES
 from cardmill.session import new_run_dir
@@ -113,12 +114,11 @@ class SyncState:
 
 
 def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime,
-                   halt_after: str | None = None, faults: DataFrame | None = None, history: DataFrame | None = None) -> str:
+                   halt_after: str | None = None, faults: DataFrame | None = None) -> str:
     """Run one cycle from the committed state and commit its result; returns its folder.
 
     `faults` (shop_id, step) names shops that cannot be reached ('probe') or whose extract
     or compaction fails; the others complete, and every shop's outcomes are logged.
-    `history` (see `counted_history`) is extracted from instead of the source tables.
     `halt_after` ('ledger', 'shops' or 'tiers') stops the run right after that
     write, before the commit, as a lost driver would.
     """
@@ -131,14 +131,26 @@ def run_sync_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_o
         return small[-1]
 
     try:
-        return _run_cycle(spark, state, sources_dir, as_of, halt_after, faults, history, keep)
+        return _run_cycle(spark, state, sources_dir, as_of, halt_after, faults, keep)
     finally:
         for df in small:
             df.unpersist()
 
 
+def _logged(shop_ids: DataFrame, at: Column, event: str | Column) -> DataFrame:
+    return shop_ids.select("shop_id", (F.lit(event) if isinstance(event, str) else event).alias("event"), at.alias("at"))
+
+
+def _completed(in_play: DataFrame, plan: DataFrame, counts: DataFrame, targets: DataFrame, busy: DataFrame, as_of: datetime) -> DataFrame:
+    """Outcomes of the extracts and compactions that a cycle completed, and of shops in play that were not busy."""
+    wrote = F.when(F.coalesce("rows", F.lit(0)) == 0, "no_rows").when(F.col("step") == FULL, "full_written").otherwise("delta_written")
+    return (_logged(plan.join(counts, "shop_id", "left"), as_ntz(as_of), wrote)
+            .unionAll(_logged(targets, F.col("stamp"), "compacted"))
+            .unionAll(_logged(in_play.join(busy, "shop_id", "left_anti"), as_ntz(as_of), "nothing_due")))
+
+
 def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: datetime, halt_after: str | None,
-               faults: DataFrame | None, history: DataFrame | None, keep: Callable[[DataFrame], DataFrame]) -> str:
+               faults: DataFrame | None, keep: Callable[[DataFrame], DataFrame]) -> str:
     paths = state.current()
     tiers = state.tiers(paths)
     shops = keep(state.shops(paths))
@@ -155,10 +167,6 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
             return shops.select("shop_id").limit(0)
         return keep(faults.filter(F.col("step") == step).select("shop_id").distinct())
 
-    def logged(shop_ids: DataFrame, event: str | Column, at: Column | None = None) -> DataFrame:
-        return shop_ids.select("shop_id", (F.lit(event) if isinstance(event, str) else event).alias("event"),
-                               (as_ntz(as_of) if at is None else at).alias("at"))
-
     unreachable, extract_fails, compaction_fails = (faulty(step) for step in FAULT_STEPS)
     in_play = shops_in_play(shops).select("shop_id")
 
@@ -168,11 +176,11 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     plan = keep(due.join(extract_fails, "shop_id", "left_anti"))
     #    A stopped cycle's extract serves its rerun, unless faults may have kept shops out of it.
     extract = f"{as_of:%Y%m%dT%H%M%S} after {paths['ledger']}"
-    reusable = history is None and faults is None
+    reusable = faults is None
     extracted_to = state.extracts.find(extract) if reusable else None
     if extracted_to is None:
         extracted_to = f"{out}/entries"
-        extracted_entries = entries_from_history(history, plan, as_of) if history is not None else extract_entries(
+        extracted_entries = extract_entries(
             read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir),
             plan, as_of, closed="right", bound_full=True, truncate_deltas=True)
         extracted_entries.write.mode("errorifexists").parquet(extracted_to)
@@ -194,14 +202,11 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     remaining = ledger.join(bounded_broadcast(replaced), "shop_id", "left_anti").select(*ledger.columns)
     new_ledger = compact_entries(remaining.unionByName(entries), targets)
 
-    wrote = F.when(F.coalesce("rows", F.lit(0)) == 0, "no_rows").when(F.col("step") == FULL, "full_written").otherwise("delta_written")
     busy = due.select("shop_id").unionAll(to_compact.select("shop_id")).unionAll(unreachable)
     outcomes = keep(reduce(DataFrame.unionAll, (
-        logged(in_play.join(unreachable, "shop_id", "left_semi"), "unreachable"),
-        logged(failed.unionAll(to_compact.join(compaction_fails, "shop_id", "left_semi").select("shop_id")), "step_failed"),
-        logged(plan.join(counts, "shop_id", "left"), wrote),
-        logged(targets, "compacted", F.col("stamp")),
-        logged(in_play.join(busy, "shop_id", "left_anti"), "nothing_due"))))
+        _logged(in_play.join(unreachable, "shop_id", "left_semi"), as_ntz(as_of), "unreachable"),
+        _logged(failed.unionAll(to_compact.join(compaction_fails, "shop_id", "left_semi").select("shop_id")), as_ntz(as_of), "step_failed"),
+        _completed(in_play, plan, counts, targets, busy, as_of))))
 
     written["ledger"] = f"{out}/ledger"
     write_by_shop(new_ledger, written["ledger"])
@@ -220,6 +225,67 @@ def _run_cycle(spark: SparkSession, state: SyncState, sources_dir: str, as_of: d
     return out
 
 
+def run_sync_cycles(spark: SparkSession, state: SyncState, sources_dir: str, days: Sequence[datetime]) -> str:
+    """Run a cycle for each of some ascending times and commit the state that the last one leaves; returns its folder.
+
+    The cycles' decisions follow from the registry and from which shops have spend to extract, so
+    they are taken one cycle after the other on registry-sized tables; each cycle's outcomes and
+    registry are written. Ledger, balances and tiers are then moved by all cycles in one pass:
+
+    * Every event falls into one extract at most, so one join finds the entries of all cycles.
+    * Never-snapshotted shops are all due in the first cycle, which replaces their old entries.
+    * A shop's high-water mark never falls, so its last compaction covers the ones before.
+    * A card's tier carries the last cycle at which its balance qualified.
+    """
+    paths = state.current()
+    ledger = state.ledger(paths)
+    out = state.begin(days[-1])
+    folders = [f"{out}/{day:%Y%m%dT%H%M%S}" for day in days[:-1]] + [out]
+    shops = state.shops(paths).coalesce(1)
+    counted_history(read_receipt_tables(spark, sources_dir), read_cheque_tables(spark, sources_dir), shops, days).write.parquet(f"{out}/history")
+    history = spark.read.parquet(f"{out}/history")
+    active = history.select("source_type", "shop_id", "at").distinct().coalesce(1).cache()
+
+    # 1. to 3. What each cycle extracts and compacts, and the registry after it.
+    plans = []
+    for day, folder in zip(days, folders):
+        plan = extract_plan(shops, day).withColumn("batch_ts", as_ntz(day))
+        plans.append(plan)
+        counts = planned_spend(active, plan).groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).cache()
+        targets = compaction_targets(apply_extract_outcomes(shops, plan, counts, day), day, offset_seconds=0).coalesce(1).cache()
+        busy = plan.select("shop_id").unionAll(targets.select("shop_id"))
+        _completed(shops_in_play(shops), plan, counts, targets, busy, day).coalesce(1).write.parquet(f"{folder}/outcomes")
+        outcomes = read_path(spark, f"{folder}/outcomes", "sync_outcomes").coalesce(1)
+        apply_sync_outcomes(shops, outcomes).coalesce(1).write.parquet(f"{folder}/shops")
+        counts.unpersist()
+        targets.unpersist()
+        shops = read_shops(spark, f"{folder}/shops", check_schema=False).coalesce(1)
+    active.unpersist()
+
+    planned = reduce(DataFrame.unionAll, plans).coalesce(1).cache()
+    entries_from_history(history, planned).write.parquet(f"{out}/entries")
+    entries = read_path(spark, f"{out}/entries", "ledger")
+    replaced = planned.filter(F.col("step") == FULL).select("shop_id").distinct()
+    compacted = (spark.read.schema(SYNC_OUTCOMES).parquet(*[f"{folder}/outcomes" for folder in folders])
+                 .filter(F.col("event") == "compacted").groupBy("shop_id").agg(F.max("at").alias("high_water"))
+                 .withColumn("stamp", F.col("high_water")))
+    remaining = ledger.join(bounded_broadcast(replaced), "shop_id", "left_anti").select(*ledger.columns)
+    write_by_shop(compact_entries(remaining.unionByName(entries), compacted), f"{out}/ledger")
+
+    # 4. Tiers from every balance that a card had after a cycle.
+    first = F.col("batch_ts") == as_ntz(days[0])
+    opening = moved_balances(state.balances(paths), entries.filter(first), for_shops(ledger, replaced))
+    balance_periods(opening, entries.filter(~first), days).write.parquet(f"{out}/balance_periods")
+    planned.unpersist()
+    periods = spark.read.parquet(f"{out}/balance_periods")
+    periods.filter(F.col("until") == as_ntz(days[-1])).select("card_id", "balance").write.parquet(f"{out}/balances")
+    awarded = (qualifying_balances(periods, F.col("until")).groupBy("card_id", "percent")
+               .agg(F.max("updated_at").alias("updated_at")))
+    upsert_tiers(state.tiers(paths), awarded).write.parquet(f"{out}/tiers")
+    state.commit(days[-1], out)
+    return out
+
+
 def _one_cycle(spark: SparkSession, tables_dir: str, as_of: datetime, faults: DataFrame | None = None) -> SyncState:
     state = SyncState(spark, new_run_dir(spark, "sync"), tables_dir)
     run_sync_cycle(spark, state, tables_dir, as_of, faults=faults)
@@ -266,19 +332,9 @@ REPLAY_END = datetime(2026, 7, 1)
 
 def replay_cycles(spark: SparkSession, tables_dir: str, start: datetime = REPLAY_START,
                   end: datetime = REPLAY_END) -> DataFrame:
-    """Backfill: one cycle per day for as_of from start to end inclusive; final balances
-    per shop and card. Each cycle reads the previous one's committed tables, which also
-    keeps every cycle's plan short, and the source tables are joined only once. Files of
-    the joined history are sorted by time, so that a day's window skips most of them."""
-    run = new_run_dir(spark, "replay")
-    (counted_history(read_receipt_tables(spark, tables_dir), read_cheque_tables(spark, tables_dir))
-     .filter(F.col("at") <= as_ntz(end)).sortWithinPartitions("at").write.parquet(f"{run}/history"))
-    history = spark.read.parquet(f"{run}/history")
-    state = SyncState(spark, run, tables_dir)
-    day = start
-    while day <= end:
-        run_sync_cycle(spark, state, tables_dir, day, history=history)
-        day += timedelta(days=1)
+    """Backfill: one cycle per day for as_of from start to end inclusive; final balances per shop and card."""
+    state = SyncState(spark, new_run_dir(spark, "replay"), tables_dir)
+    run_sync_cycles(spark, state, tables_dir, [start + timedelta(days=day) for day in range((end - start).days + 1)])
     return shop_card_balances(state.ledger())
 
 
